@@ -136,6 +136,8 @@ STATUS_RULE = TextRule("status", "STATUS", null_tokens=("UNASSIGNED", "UNSPECIFI
 COMMUNITY_BOARD_RULE = TextRule("community_board", "community_board", null_tokens=MISSING_TOKENS,
                                 null_substring="Unspecified", value_list="community_board")
 
+SCHOOL_CITY_RULE = _dictionary("school_city", "city", "school_city", False, fallback="None")
+
 LANDMARK_RULE = TextRule("landmark", "Landmark", null_tokens=MISSING_TOKENS, null_tokens_any_case=True,
                          free_text=True, semantic_when_null=False)
 
@@ -344,7 +346,8 @@ def base_type_histogram(requests: DataFrame) -> DataFrame:
 def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """Every column's labels in one DataFrame (the full table profile)."""
     text_rules = (DICTIONARY_RULES + NAME_RULES + TRANSPORT_RULES + BOROUGH_RULES + FACILITY_RULES
-                  + SCHOOL_ENUM_RULES + (STATUS_RULE, COMMUNITY_BOARD_RULE, LANDMARK_RULE) + ADDRESS_RULES)
+                  + SCHOOL_ENUM_RULES + (STATUS_RULE, COMMUNITY_BOARD_RULE, LANDMARK_RULE, SCHOOL_CITY_RULE)
+                  + ADDRESS_RULES)
     parts = [
         profile_keys(requests), profile_created(requests), profile_closed(requests),
         profile_due_and_resolution(requests),
@@ -444,6 +447,11 @@ def profile_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns(_req(spark, data_dir), (LANDMARK_RULE,))
 
 
+def profile_school_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """school_city against the city list; missing tokens match in exact case."""
+    return profile_text_columns(_req(spark, data_dir), (SCHOOL_CITY_RULE,), _lists(spark, data_dir))
+
+
 def profile_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per (column, base type, semantic type, validity) over every column."""
     return label_summary(profile_all(_req(spark, data_dir), _lists(spark, data_dir),
