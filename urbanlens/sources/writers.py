@@ -34,7 +34,8 @@ def format_summary(summary: DataFrame) -> DataFrame:
     """``name: value`` lines with two decimals from a (statistic, value) table."""
     return summary.select(
         F.concat(F.col("statistic"), F.lit(": "),
-                 F.coalesce(F.format_string("%.2f", F.col("value")), F.lit("null"))).alias("value"))
+                 F.when(F.col("value").isNull(), F.lit("null"))
+                 .otherwise(F.format_string("%.2f", F.col("value")))).alias("value"))
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
