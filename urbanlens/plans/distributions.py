@@ -172,7 +172,7 @@ def value_counts(requests: DataFrame, column: str) -> DataFrame:
     return order_by_measure(counts, "n", ["value"], ascending=True)
 
 
-def distinct_counts_approx(requests: DataFrame, rsd: float = 0.005, exact_below: int = 100_000) -> DataFrame:
+def distinct_counts_approx(requests: DataFrame, rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
     """Estimated distinct stripped values of every column.
 
     The table goes to long form (column name, value) without a shuffle and
