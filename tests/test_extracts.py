@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import request_rows
 from urbanlens.schema import REQUEST_COLUMNS
-from urbanlens.sources.extracts import merge_extracts, parse_request_line
+from urbanlens.sources.extracts import merge_extracts, parse_request_line, request_fields
 from urbanlens.sources.writers import format_summary, read_details, read_requests_csv, write_details, write_report
 
 HEADER = ",".join(REQUEST_COLUMNS)
@@ -21,7 +21,7 @@ def lines(spark, rows):
 
 def test_quotes_empty_and_missing_fields(spark):
     df = spark.createDataFrame([('1,"a, ""b""",,x',), ("2",)], "line string")
-    rows = df.select(*parse_request_line(F.col("line"))).collect()
+    rows = df.select(*parse_request_line(F.col("line"))).select(*request_fields()).collect()
     first, second = rows
     assert (first["unique_key"], first["created_date"], first["closed_date"], first["agency"]) == ("1", 'a, "b"', "", "x")
     assert first["agency_name"] is None

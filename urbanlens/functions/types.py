@@ -44,11 +44,16 @@ def is_decimal(c: str | Column) -> Column:
     return text.rlike(DECIMAL_SHAPE) | text.rlike(SPECIAL_FLOAT_SHAPE)
 
 
+# First characters that any non-TEXT value can start with; other text skips the patterns.
+_TYPED_STARTS = tuple("0123456789+-.nNiI")
+
+
 def base_type(c: str | Column) -> Column:
     """The base type of already-stripped text."""
     text = col_of(c)
     return (
-        F.when(is_int(text), F.lit(INT))
+        F.when(~F.substring(text, 1, 1).isin(*_TYPED_STARTS), F.lit(TEXT))
+        .when(is_int(text), F.lit(INT))
         .when(is_decimal(text), F.lit(DECIMAL))
         .when(text.rlike(DATE_SHAPE) & read_date(text).isNotNull(), F.lit(DATE))
         .when(wallclock_seconds(text).isNotNull(), F.lit(DATETIME))

@@ -172,29 +172,20 @@ def value_counts(requests: DataFrame, column: str) -> DataFrame:
     return order_by_measure(counts, "n", ["value"], ascending=True)
 
 
-def distinct_counts_approx(requests: DataFrame, rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
-    """Estimated distinct stripped values of every column.
+def distinct_counts_approx(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct stripped values of every column, in one pass.
 
     The table goes to long form (column name, value) without a shuffle and
-    each column keeps a HyperLogLog++ sketch; only per-partition sketches
-    cross the network.  Spark's sketch is dense, so at a handful of values
-    one register collision is already a large relative error; columns whose
-    estimate is below ``exact_below`` are therefore counted exactly, which
-    is cheap because their distinct values are few by construction.  The
-    choice reads back one estimate per column (52 numbers) to the driver.
+    each column keeps a DataSketches HLL sketch; only per-partition sketches
+    cross the network.  The sketch counts small sets exactly (list and set
+    modes) and has about 0.8% relative error at ``lg_config_k`` 14 beyond
+    them.  It skips empty strings, so a column holding a blank adds one.
     """
     long_form = requests.select(*[strip(c).alias(c) for c in REQUEST_COLUMNS]).unpivot(
         [], list(REQUEST_COLUMNS), "column_name", "value")
-    sketches = long_form.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("estimate"))
-    small = [r["column_name"] for r in sketches.where(F.col("estimate") < exact_below).collect()]
-    if not small:
-        return sketches.select("column_name", F.col("estimate").alias("distinct_values"))
-    exact = (long_form.where(F.col("column_name").isin(*small))
-             .select("column_name", "value").distinct()
-             .groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("exact")))
-    return (sketches.join(exact, "column_name", "left")
-            .select("column_name", F.coalesce("exact", "estimate").alias("distinct_values")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k))
+    has_blank = F.max((F.col("value") == "").cast("int"))
+    return long_form.groupBy("column_name").agg((estimate + has_blank).cast("double").alias("distinct_values"))
 
 
 # ------------------------------------------------------- per-request ---

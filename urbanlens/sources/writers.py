@@ -76,7 +76,8 @@ def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     rows keep nulls in their missing trailing fields.
     """
     from urbanlens.schema import REQUEST_COLUMNS
-    from urbanlens.sources.extracts import parse_request_line
+    from urbanlens.sources.extracts import parse_request_line, request_fields
     lines = spark.read.text(path)
     not_blank = F.regexp_replace(F.col("value"), WHITESPACE_CLASS, "") != ""
-    return lines.where(not_blank).select(*parse_request_line(F.col("value"))).select(*REQUEST_COLUMNS)
+    parsed = lines.where(not_blank).select(*parse_request_line(F.col("value")))
+    return parsed.select(*request_fields()).select(*REQUEST_COLUMNS)
