@@ -28,3 +28,30 @@ def test_distribution_scan_reads_only_needed_columns(spark, small_dir):
 def test_type_profile_scans_once(spark, small_dir):
     text = plan_text(job("base_type_counts")(spark, small_dir))
     assert text.count("FileScan parquet") == 1
+
+
+def test_full_profile_reads_requests_at_most_twice(spark, small_dir):
+    from urbanlens.plans import profiles as P
+    from urbanlens.sources import tables
+    df = P.profile_all(tables.read_requests(spark, small_dir), tables.read_value_lists_raw(spark, small_dir),
+                       tables.read_zip_codes_raw(spark, small_dir))
+    assert plan_text(df).count("service_requests.parquet") <= 2
+
+
+def test_full_profile_equals_family_jobs(spark, odd_dir):
+    from tests.helpers import bag
+    from urbanlens.plans import profiles as P
+    from urbanlens.sources import tables
+    names = ["profile_unique_key", "profile_created_date", "profile_closed_date", "profile_due_and_resolution_dates",
+             "profile_dictionary_columns", "profile_school_and_park_names", "profile_transport_dictionary_columns",
+             "profile_borough_columns", "profile_facility_and_transport_enums", "profile_school_enums",
+             "profile_status", "profile_community_board", "profile_zip_columns", "profile_address_columns",
+             "profile_state_plane_columns", "profile_geo_columns", "profile_phone_column", "profile_landmark",
+             "profile_school_city"]
+    parts = [job(n)(spark, odd_dir).select("column_name", "value", "base_type", "semantic_type", "validity", "n")
+             for n in names]
+    full = P.profile_all(tables.read_requests(spark, odd_dir), tables.read_value_lists_raw(spark, odd_dir),
+                         tables.read_zip_codes_raw(spark, odd_dir))
+    expected = bag(r for p in parts for r in p.collect())
+    assert bag(full.collect()) == expected
+    assert {r[0] for r in expected} == set(P.REQUEST_COLUMNS)

@@ -148,15 +148,28 @@ def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: Data
             .drop("_list", "_probe", "_hit"))
 
 
-def label_text_values(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None = None) -> DataFrame:
-    """Labels for (column_name, v, n) rows of text-rule columns."""
+@dataclass(frozen=True)
+class LabelExprs:
+    """Label expressions of one column family.
+
+    ``semantic`` and ``value`` may read the ``validity`` column, so apply
+    them after it.
+    """
+    validity: Column
+    semantic: Column
+    value: Column
+
+
+def apply_labels(df: DataFrame, exprs: LabelExprs) -> DataFrame:
+    return (df.withColumn("validity", exprs.validity)
+            .withColumn("semantic_type", exprs.semantic)
+            .withColumn("value", exprs.value)
+            .select(*LABEL_COLUMNS))
+
+
+def text_label_exprs(rules: Sequence[TextRule]) -> LabelExprs:
+    """Labels of text-rule columns over v, base_type, in_list and in_text."""
     v = F.col("v")
-    marked = values
-    if entries is not None:
-        marked = mark_containment(mark_membership(values, rules, entries), rules, entries)
-    else:
-        marked = marked.withColumn("in_list", F.lit(False)).withColumn("in_text", F.lit(False))
-    base = base_type(v)
 
     def passes(r: TextRule) -> Column:
         if r.allowed is not None:
@@ -178,12 +191,20 @@ def label_text_values(values: DataFrame, rules: Sequence[TextRule], entries: Dat
         (F.col("validity") == VALID) | (F.lit(r.semantic_when_null) & (F.col("validity") == NULL)),
         F.lit(r.semantic)).otherwise(F.lit(r.fallback)))
     reported = per_column(rules, lambda r: collapse_whitespace(v) if r.collapse_reported else v)
-    labelled = (marked
-                .withColumn("base_type", base)
-                .withColumn("validity", validity)
-                .withColumn("semantic_type", semantic)
-                .withColumn("value", reported))
-    out = labelled.select(*LABEL_COLUMNS)
+    return LabelExprs(validity, semantic, reported)
+
+
+def mark_text(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None) -> DataFrame:
+    """Add ``in_list`` and ``in_text`` for the dictionary and substring rules."""
+    if entries is None:
+        return values.withColumn("in_list", F.lit(False)).withColumn("in_text", F.lit(False))
+    return mark_containment(mark_membership(values, rules, entries), rules, entries)
+
+
+def label_text_values(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None = None) -> DataFrame:
+    """Labels for (column_name, v, n) rows of text-rule columns."""
+    marked = mark_text(values, rules, entries).withColumn("base_type", base_type(F.col("v")))
+    out = apply_labels(marked, text_label_exprs(rules))
     if any(r.collapse_reported for r in rules):
         out = (out.groupBy(*LABEL_COLUMNS[:-1]).agg(F.sum("n").alias("n")))
     return out

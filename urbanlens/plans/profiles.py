@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from urbanlens.functions.dates import seconds_to_date, wallclock_seconds
 from urbanlens.functions.text import WHITESPACE_CLASS, strip
 from urbanlens.functions.types import DATETIME, DECIMAL, INT, TEXT, base_type
+from urbanlens.functions.types import INT_SHAPE
 from urbanlens.operators.validate import (
-    INVALID, LABEL_COLUMNS, NULL, VALID, TextRule, distinct_values, label_summary, label_text_values,
+    INVALID, LABEL_COLUMNS, NULL, VALID, LabelExprs, TextRule, apply_labels, distinct_values,
+    label_summary, label_text_values, mark_text, text_label_exprs,
 )
 from urbanlens.plans.studies import ZIP_SHAPE
 from urbanlens.schema import REQUEST_COLUMNS
@@ -149,6 +151,72 @@ ADDRESS_RULES = (
 )
 
 
+# ------------------------------------------------------ value tables ---
+#
+# Every label family works on a table (column_name, v, ok, n): the stripped
+# value, the per-row date-order flag (null for columns without one) and the
+# number of rows.  Single-family jobs build the table for their own columns;
+# the full profile builds it once for all 52 columns, so it scans the
+# request table once and shuffles once, whatever the number of columns.
+
+DATE_ORDER_COLUMNS = ("closed_date", "due_date", "resolution_action_date")
+
+
+def _date_order_flags(requests: DataFrame) -> dict[str, Column]:
+    """Per row: is each dated column in order against the dates of the same request?
+
+    closed_date must not precede the created, due or resolution date;
+    due_date must not precede the created date; the resolution date must
+    equal it.  Blank or unreadable peers impose nothing; equality passes.
+    """
+    created = wallclock_seconds(strip("created_date"))
+    due = wallclock_seconds(strip("due_date"))
+    res = wallclock_seconds(strip("resolution_action_date"))
+    closed = wallclock_seconds(strip("closed_date"))
+    return {
+        "closed_date": F.coalesce(closed >= F.greatest(created, due, res), F.lit(True)),
+        "due_date": F.coalesce(due >= created, F.lit(True)),
+        "resolution_action_date": F.coalesce((res >= created) & (res <= created), F.lit(True)),
+    }
+
+
+def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """(column_name, v, ok, n) for ``columns``, aggregated before the shuffle.
+
+    The date-order flags are computed on the wide row and carried through
+    ``unpivot`` as id columns; each long row keeps the flag of its column.
+    """
+    flags = {c: e for c, e in _date_order_flags(requests).items() if c in columns}
+    flag_names = {c: f"_ok_{c}" for c in flags}
+    wide = requests.select(*[strip(c).alias(c) for c in columns],
+                           *[e.alias(flag_names[c]) for c, e in flags.items()])
+    if len(columns) == 1:
+        c = columns[0]
+        long_form = wide.select(F.lit(c).alias("column_name"), F.col(c).alias("v"),
+                                *[F.col(n) for n in flag_names.values()])
+    else:
+        long_form = wide.unpivot(list(flag_names.values()), list(columns), "column_name", "v")
+    ok = F.lit(None).cast("boolean")
+    for c, name in flag_names.items():
+        ok = F.when(F.col("column_name") == c, F.col(name)).otherwise(ok)
+    return (long_form.select("column_name", "v", ok.alias("ok"))
+            .groupBy("column_name", "v", "ok").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _only(values: DataFrame, columns) -> DataFrame:
+    return values.where(F.col("column_name").isin(*columns))
+
+
+def _labelled(values: DataFrame, columns, exprs: LabelExprs, typed_value: Column | None = None) -> DataFrame:
+    typed = typed_value if typed_value is not None else F.col("v")
+    chosen = _only(values, columns).withColumn("base_type", base_type(typed))
+    return apply_labels(chosen, exprs)
+
+
+def _merge_counts(labels: DataFrame) -> DataFrame:
+    return labels.groupBy(*LABEL_COLUMNS[:-1]).agg(F.sum("n").cast("bigint").alias("n"))
+
+
 # ---------------------------------------------------------- text rules ---
 
 def profile_text_columns(requests: DataFrame, rules: tuple[TextRule, ...],
@@ -160,163 +228,177 @@ def profile_text_columns(requests: DataFrame, rules: tuple[TextRule, ...],
 
 # --------------------------------------------------------------- dates ---
 
+DATE_SEMANTICS = {"created_date": "CREATED_DATE", "closed_date": "CLOSED_DATE",
+                  "due_date": "DUE_DATE", "resolution_action_date": "RES_DATE"}
+
+
 def _year_in_range(seconds: Column) -> Column:
     return F.year(seconds_to_date(seconds)).between(FIRST_YEAR, LAST_YEAR)
 
 
-def _date_labels(v: Column, base: Column, ordered: Column, semantic: str) -> tuple[Column, Column]:
-    """(validity, semantic type) of a date cell that may hold the no-date placeholder."""
-    secs = wallclock_seconds(v)
-    validity = (F.when(base == TEXT, F.when(v == "", F.lit(NULL)).otherwise(F.lit(INVALID)))
+def date_label_exprs() -> LabelExprs:
+    """Date labels over v, ok and base_type.
+
+    created_date: a 12-hour time in 2009-2017 is VALID, blank NULL, all else
+    INVALID (the 1900 placeholder too).  The other dates: TEXT is NULL when
+    blank, else INVALID; the 1900 placeholder is NULL; other DATETIME is VALID
+    when in 2009-2017 and in order (``ok``); DATE and numbers are INVALID.
+    Semantic type: the column's date name when DATETIME and VALID, else TEXT.
+    """
+    v = F.col("v")
+    base = F.col("base_type")
+    in_range = _year_in_range(wallclock_seconds(v))
+    name = F.col("column_name")
+    validity = (F.when(name == "created_date", F.when(v == "", F.lit(NULL))
+                       .when((base == DATETIME) & in_range, F.lit(VALID)).otherwise(F.lit(INVALID)))
+                .when(base == TEXT, F.when(v == "", F.lit(NULL)).otherwise(F.lit(INVALID)))
                 .when(base != DATETIME, F.lit(INVALID))
                 .when(v == NO_DATE, F.lit(NULL))
-                .when(_year_in_range(secs) & ordered, F.lit(VALID))
+                .when(in_range & F.coalesce(F.col("ok"), F.lit(True)), F.lit(VALID))
                 .otherwise(F.lit(INVALID)))
-    sem = F.when((base == DATETIME) & (validity == VALID), F.lit(semantic)).otherwise(F.lit("TEXT"))
-    return validity, sem
+    semantic_name = F.coalesce(*[F.when(name == c, F.lit(s)) for c, s in DATE_SEMANTICS.items()])
+    sem = F.when((base == DATETIME) & (F.col("validity") == VALID), semantic_name).otherwise(F.lit("TEXT"))
+    return LabelExprs(validity, sem, v)
 
 
-def _count_labels(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy(*LABEL_COLUMNS[:-1]).agg(F.count(F.lit(1)).alias("n"))
+def label_dates(values: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return _merge_counts(_labelled(values, columns, date_label_exprs()))
 
 
 def profile_created(requests: DataFrame) -> DataFrame:
     """created_date: a 12-hour time in 2009-2017 is VALID, blank NULL, all else INVALID."""
-    values = distinct_values(requests, ["created_date"])
-    v = F.col("v")
-    base = base_type(v)
-    secs = wallclock_seconds(v)
-    with_base = values.withColumn("base_type", base)
-    validity = (F.when(v == "", F.lit(NULL))
-                .when((F.col("base_type") == DATETIME) & _year_in_range(secs), F.lit(VALID))
-                .otherwise(F.lit(INVALID)))
-    out = (with_base.withColumn("validity", validity)
-           .withColumn("semantic_type", F.when(F.col("validity") == VALID, F.lit("CREATED_DATE"))
-                       .otherwise(F.lit("TEXT")))
-           .withColumn("value", v))
-    return out.select(*LABEL_COLUMNS)
+    return label_dates(value_table(requests, ["created_date"]), ("created_date",))
 
 
 def profile_closed(requests: DataFrame) -> DataFrame:
-    """closed_date: VALID when in range and not before created, due or resolution date.
-
-    Peers that are blank or do not read are skipped; equality passes.
-    """
-    v = strip("closed_date")
-    peers = [wallclock_seconds(strip(c)) for c in ("created_date", "due_date", "resolution_action_date")]
-    secs = wallclock_seconds(v)
-    not_before = F.coalesce(secs >= F.greatest(*peers), F.lit(True))
-    rows = requests.select(v.alias("v"), base_type(v).alias("base_type"), not_before.alias("_ok"))
-    validity, sem = _date_labels(F.col("v"), F.col("base_type"), F.col("_ok"), "CLOSED_DATE")
-    labelled = rows.select(F.lit("closed_date").alias("column_name"), F.col("v").alias("value"),
-                           "base_type", sem.alias("semantic_type"), validity.alias("validity"))
-    return _count_labels(labelled)
+    """closed_date: VALID when in range and not before created, due or resolution date."""
+    return label_dates(value_table(requests, ["closed_date"]), ("closed_date",))
 
 
 def profile_due_and_resolution(requests: DataFrame) -> DataFrame:
     """due_date must not precede the created time; the resolution date must equal it."""
-    created = wallclock_seconds(strip("created_date"))
-    due = strip("due_date")
-    res = strip("resolution_action_date")
-    due_secs = wallclock_seconds(due)
-    res_secs = wallclock_seconds(res)
-    due_ok = F.coalesce(due_secs >= created, F.lit(True))
-    res_ok = F.coalesce((res_secs >= created) & (res_secs <= created), F.lit(True))
-    cells = F.inline(F.array(
-        F.struct(F.lit("due_date").alias("column_name"), due.alias("v"), due_ok.alias("_ok"),
-                 F.lit("DUE_DATE").alias("_sem")),
-        F.struct(F.lit("resolution_action_date").alias("column_name"), res.alias("v"), res_ok.alias("_ok"),
-                 F.lit("RES_DATE").alias("_sem")),
-    ))
-    rows = requests.select(cells).withColumn("base_type", base_type(F.col("v")))
-    validity, _ = _date_labels(F.col("v"), F.col("base_type"), F.col("_ok"), "")
-    sem = F.when((F.col("base_type") == DATETIME) & (F.col("validity") == VALID), F.col("_sem")).otherwise(F.lit("TEXT"))
-    labelled = (rows.withColumn("validity", validity).withColumn("semantic_type", sem)
-                .select("column_name", F.col("v").alias("value"), "base_type", "semantic_type", "validity"))
-    return _count_labels(labelled)
+    cols = ("due_date", "resolution_action_date")
+    return label_dates(value_table(requests, cols), cols)
 
 
 # ---------------------------------------------------------------- keys ---
 
-def profile_keys(requests: DataFrame) -> DataFrame:
-    """unique_key: one row per distinct stripped key; INT keys seen once are VALID."""
-    values = distinct_values(requests, ["unique_key"])
+def key_label_exprs() -> LabelExprs:
+    """unique_key over v, n and base_type: INT keys seen once are VALID."""
     v = F.col("v")
     base = F.col("base_type")
     validity = (F.when(base == TEXT, F.when(v == "", F.lit(NULL)).otherwise(F.lit(INVALID)))
                 .when(base == INT, F.when(F.col("n") == 1, F.lit(VALID)).otherwise(F.lit(INVALID)))
                 .otherwise(F.lit(INVALID)))
     sem = F.when((base == INT) & (F.length(v) == 8), F.lit("key")).otherwise(F.lit("text"))
-    return (values.withColumn("base_type", base_type(v))
-            .withColumn("validity", validity).withColumn("semantic_type", sem)
-            .withColumn("value", v).select(*LABEL_COLUMNS))
+    return LabelExprs(validity, sem, v)
+
+
+def profile_keys(requests: DataFrame) -> DataFrame:
+    """One row per distinct stripped key with its row count and labels."""
+    return _labelled(distinct_values(requests, ["unique_key"]), ["unique_key"], key_label_exprs())
 
 
 # ----------------------------------------------------------------- ZIP ---
 
-def profile_zips(requests: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """incident_zip and school_zip against the known ZIP table."""
-    semantic = {"incident_zip": "incident_zip", "school_zip": "school_zip"}
-    values = distinct_values(requests, list(semantic)).withColumn("base_type", base_type(F.col("v")))
+ZIP_COLUMNS = ("incident_zip", "school_zip")
+
+
+def mark_known_zips(values: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """Add ``zip_found``: the ZIP part of a ZIP column's value is a known ZIP.
+
+    The probe is the value itself for a digit string and the text before the
+    first hyphen for ZIP-shaped text; other columns get no probe.
+    """
+    v = F.col("v")
+    is_zip_column = F.col("column_name").isin(*ZIP_COLUMNS)
+    probe = (F.when(is_zip_column & v.rlike(INT_SHAPE), v)
+             .when(is_zip_column & v.rlike(ZIP_SHAPE), F.substring_index(v, "-", 1)))
+    known = known_zips(zip_codes).select(F.col("zip").alias("_zip_probe"), F.lit(True).alias("_known"))
+    return (values.withColumn("_zip_probe", probe).join(known, "_zip_probe", "left")
+            .withColumn("zip_found", F.coalesce(F.col("_known"), F.lit(False)))
+            .drop("_zip_probe", "_known"))
+
+
+def zip_label_exprs() -> LabelExprs:
+    """ZIP labels over v, base_type and zip_found."""
     v = F.col("v")
     base = F.col("base_type")
-    probe = F.when(base == INT, v).when((base == TEXT) & v.rlike(ZIP_SHAPE), F.substring_index(v, "-", 1))
-    known = known_zips(zip_codes).select(F.col("zip").alias("_probe"), F.lit(True).alias("_known"))
-    looked = values.withColumn("_probe", probe).join(known, "_probe", "left")
-    found = F.coalesce(F.col("_known"), F.lit(False))
+    found = F.col("zip_found")
     validity = (F.when(base == INT, F.when(found, F.lit(VALID)).otherwise(F.lit(INVALID)))
                 .when(base == TEXT, F.when((v == "") | (v == "Unspecified"), F.lit(NULL))
                       .when(v.rlike(ZIP_SHAPE) & found, F.lit(VALID)).otherwise(F.lit(INVALID)))
                 .otherwise(F.lit(INVALID)))
     shaped = (((base == INT) & (F.length(v) == 5)) | ((base == TEXT) & v.rlike(ZIP_SHAPE))
               | (F.col("validity") == NULL))
-    name = F.when(F.col("column_name") == "incident_zip", F.lit("incident_zip")).otherwise(F.lit("school_zip"))
-    return (looked.withColumn("validity", validity)
-            .withColumn("semantic_type", F.when(shaped, name).otherwise(F.lit("None")))
-            .withColumn("value", v).select(*LABEL_COLUMNS))
+    return LabelExprs(validity, F.when(shaped, F.col("column_name")).otherwise(F.lit("None")), v)
+
+
+def label_zips(values: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """incident_zip and school_zip against the known ZIP table."""
+    return _labelled(mark_known_zips(_only(values, ZIP_COLUMNS), zip_codes), ZIP_COLUMNS, zip_label_exprs())
+
+
+def profile_zips(requests: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    return label_zips(distinct_values(requests, list(ZIP_COLUMNS)), zip_codes)
 
 
 # --------------------------------------------------------- coordinates ---
 
-def profile_state_plane(requests: DataFrame) -> DataFrame:
-    """State plane x / y: any integer, thousands commas allowed, is VALID."""
-    values = distinct_values(requests, ["state_plane_x", "state_plane_y"])
-    w = F.regexp_replace(F.col("v"), ",", "")
+STATE_PLANE_COLUMNS = ("state_plane_x", "state_plane_y")
+GEO_COLUMNS = ("latitude", "longitude", "location")
+
+
+def _without_commas() -> Column:
+    return F.regexp_replace(F.col("v"), ",", "")
+
+
+def state_plane_label_exprs() -> LabelExprs:
+    """State plane x / y (base type read without commas): any integer is VALID."""
+    w = _without_commas()
     base = F.col("base_type")
     validity = F.when(w == "", F.lit(NULL)).when(base == INT, F.lit(VALID)).otherwise(F.lit(INVALID))
     positive = w.rlike(r"^\+?0*[1-9][0-9]*$")
     sem = F.when((base == INT) & positive, F.lit("STATE_PLANE_CORD")).otherwise(F.lit("TEXT"))
-    return (values.withColumn("base_type", base_type(w))
-            .withColumn("validity", validity).withColumn("semantic_type", sem)
-            .withColumn("value", F.col("v")).select(*LABEL_COLUMNS))
+    return LabelExprs(validity, sem, F.col("v"))
 
 
-def profile_geo(requests: DataFrame) -> DataFrame:
+def label_state_plane(values: DataFrame) -> DataFrame:
+    return _labelled(values, STATE_PLANE_COLUMNS, state_plane_label_exprs(), _without_commas())
+
+
+def profile_state_plane(requests: DataFrame) -> DataFrame:
+    return label_state_plane(distinct_values(requests, list(STATE_PLANE_COLUMNS)))
+
+
+def geo_label_exprs() -> LabelExprs:
     """latitude / longitude must be decimals in the box; location a point in it."""
-    values = distinct_values(requests, ["latitude", "longitude", "location"])
     v = F.col("v")
     base = F.col("base_type")
     number = v.try_cast("double")
-    lat_ok = number.between(*LATITUDE_RANGE)
-    lng_ok = number.between(*LONGITUDE_RANGE)
     point = v.rlike(POINT_SHAPE)
     p_lat = F.regexp_extract(v, POINT_SHAPE, 1).try_cast("double")
     p_lng = F.regexp_extract(v, POINT_SHAPE, 3).try_cast("double")
     in_box = point & p_lat.between(*LATITUDE_RANGE) & p_lng.between(*LONGITUDE_RANGE)
     col = F.col("column_name")
-    valid = (F.when(col == "latitude", (base == DECIMAL) & lat_ok)
-             .when(col == "longitude", (base == DECIMAL) & lng_ok)
+    valid = (F.when(col == "latitude", (base == DECIMAL) & number.between(*LATITUDE_RANGE))
+             .when(col == "longitude", (base == DECIMAL) & number.between(*LONGITUDE_RANGE))
              .otherwise(in_box))
     validity = F.when(v == "", F.lit(NULL)).when(F.coalesce(valid, F.lit(False)), F.lit(VALID)).otherwise(F.lit(INVALID))
     sem = F.when(col == "location", F.when(point, F.lit("GEO_CODE")).otherwise(F.lit("TEXT"))).otherwise(F.lit("None"))
-    return (values.withColumn("base_type", base_type(v))
-            .withColumn("validity", validity).withColumn("semantic_type", sem)
-            .withColumn("value", v).select(*LABEL_COLUMNS))
+    return LabelExprs(validity, sem, v)
 
 
-def profile_phone(requests: DataFrame) -> DataFrame:
+def label_geo(values: DataFrame) -> DataFrame:
+    return _labelled(values, GEO_COLUMNS, geo_label_exprs())
+
+
+def profile_geo(requests: DataFrame) -> DataFrame:
+    return label_geo(distinct_values(requests, list(GEO_COLUMNS)))
+
+
+def phone_label_exprs() -> LabelExprs:
     """school_phone_number by the phone shape; TEXT or INT allowed."""
-    values = distinct_values(requests, ["school_phone_number"])
     v = F.col("v")
     base = F.col("base_type")
     validity = (F.when(~base.isin(TEXT, INT), F.lit(INVALID))
@@ -324,9 +406,15 @@ def profile_phone(requests: DataFrame) -> DataFrame:
                 .when(v.rlike(PHONE_SHAPE), F.lit(VALID))
                 .otherwise(F.lit(INVALID)))
     sem = F.when(F.col("validity").isin(VALID, NULL), F.lit("school_phone_number")).otherwise(F.lit("None"))
-    return (values.withColumn("base_type", base_type(v))
-            .withColumn("validity", validity).withColumn("semantic_type", sem)
-            .withColumn("value", v).select(*LABEL_COLUMNS))
+    return LabelExprs(validity, sem, v)
+
+
+def label_phone(values: DataFrame) -> DataFrame:
+    return _labelled(values, ["school_phone_number"], phone_label_exprs())
+
+
+def profile_phone(requests: DataFrame) -> DataFrame:
+    return label_phone(distinct_values(requests, ["school_phone_number"]))
 
 
 # ----------------------------------------------------------- base types ---
@@ -343,22 +431,53 @@ def base_type_histogram(requests: DataFrame) -> DataFrame:
             .groupBy("column_name", "base_type").agg(F.count(F.lit(1)).alias("n")))
 
 
-def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """Every column's labels in one DataFrame (the full table profile)."""
-    text_rules = (DICTIONARY_RULES + NAME_RULES + TRANSPORT_RULES + BOROUGH_RULES + FACILITY_RULES
+# --------------------------------------------------------- full profile ---
+
+ALL_TEXT_RULES = (DICTIONARY_RULES + NAME_RULES + TRANSPORT_RULES + BOROUGH_RULES + FACILITY_RULES
                   + SCHOOL_ENUM_RULES + (STATUS_RULE, COMMUNITY_BOARD_RULE, LANDMARK_RULE, SCHOOL_CITY_RULE)
                   + ADDRESS_RULES)
-    parts = [
-        profile_keys(requests), profile_created(requests), profile_closed(requests),
-        profile_due_and_resolution(requests),
-        profile_text_columns(requests, text_rules, value_lists),
-        profile_zips(requests, zip_codes), profile_state_plane(requests), profile_geo(requests),
-        profile_phone(requests),
+
+
+def _families() -> list[tuple[tuple[str, ...], LabelExprs]]:
+    return [
+        (("unique_key",), key_label_exprs()),
+        (tuple(DATE_SEMANTICS), date_label_exprs()),
+        (tuple(r.column for r in ALL_TEXT_RULES), text_label_exprs(ALL_TEXT_RULES)),
+        (ZIP_COLUMNS, zip_label_exprs()),
+        (STATE_PLANE_COLUMNS, state_plane_label_exprs()),
+        (GEO_COLUMNS, geo_label_exprs()),
+        (("school_phone_number",), phone_label_exprs()),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+
+def _by_family(families, pick) -> Column:
+    expr = None
+    for cols, exprs in families:
+        cond = F.col("column_name").isin(*cols)
+        expr = F.when(cond, pick(exprs)) if expr is None else expr.when(cond, pick(exprs))
+    return expr
+
+
+def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """Every column's labels in one linear plan (the full table profile).
+
+    One scan builds the (column, value, date-order flag) counts of all 52
+    columns; the dictionary and ZIP lookups are left joins on keys computed
+    per row (null for columns without a lookup), and one projection labels
+    every row by its column's family.  Only the substring search reads the
+    value table a second time, pruned to the address columns.
+    """
+    families = _families()
+    covered = {c for cols, _ in families for c in cols}
+    assert covered == set(REQUEST_COLUMNS), sorted(set(REQUEST_COLUMNS) - covered)
+    values = value_table(requests, REQUEST_COLUMNS)
+    marked = mark_known_zips(mark_text(values, ALL_TEXT_RULES, value_list_entries(value_lists)), zip_codes)
+    typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(F.col("v"))
+    labelled = (marked.withColumn("base_type", base_type(typed_value))
+                .withColumn("validity", _by_family(families, lambda e: e.validity))
+                .withColumn("semantic_type", _by_family(families, lambda e: e.semantic))
+                .withColumn("value", _by_family(families, lambda e: e.value)))
+    return _merge_counts(labelled.select(*LABEL_COLUMNS))
 
 
 # ---------------------------------------------------------------- jobs ---
