@@ -154,7 +154,7 @@ def test_landmark_board_and_coordinates(spark, lists):
     assert labels(cb, "0 Unspecified")[:3] == ("TEXT", "community_board", "NULL")
     assert labels(cb, "Unspecified BRONX")[:3] == ("TEXT", "community_board", "NULL")
     assert labels(cb, "01 bronx")[:3] == ("TEXT", "community_board", "VALID")
-    sp = P.profile_state_plane(df)
+    sp = P.profile_state_plane_of(df)
     assert labels(sp, "1,001,234", "state_plane_x")[:3] == ("INT", "STATE_PLANE_CORD", "VALID")
     assert labels(sp, "-5", "state_plane_x")[:3] == ("INT", "TEXT", "VALID")
     assert labels(sp, "1.5", "state_plane_x")[:3] == ("DECIMAL", "TEXT", "INVALID")

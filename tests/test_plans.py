@@ -46,7 +46,7 @@ def test_full_profile_equals_family_jobs(spark, odd_dir):
              "profile_dictionary_columns", "profile_school_and_park_names", "profile_transport_dictionary_columns",
              "profile_borough_columns", "profile_facility_and_transport_enums", "profile_school_enums",
              "profile_status", "profile_community_board", "profile_zip_columns", "profile_address_columns",
-             "profile_state_plane_columns", "profile_geo_columns", "profile_phone_column", "profile_landmark",
+             "profile_state_plane", "profile_geo_columns", "profile_phone_column", "profile_landmark",
              "profile_school_city"]
     parts = [job(n)(spark, odd_dir).select("column_name", "value", "base_type", "semantic_type", "validity", "n")
              for n in names]

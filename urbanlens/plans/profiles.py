@@ -367,7 +367,7 @@ def label_state_plane(values: DataFrame) -> DataFrame:
     return _labelled(values, STATE_PLANE_COLUMNS, state_plane_label_exprs(), _without_commas())
 
 
-def profile_state_plane(requests: DataFrame) -> DataFrame:
+def profile_state_plane_of(requests: DataFrame) -> DataFrame:
     return label_state_plane(distinct_values(requests, list(STATE_PLANE_COLUMNS)))
 
 
@@ -550,8 +550,8 @@ def profile_address_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns(_req(spark, data_dir), ADDRESS_RULES, _lists(spark, data_dir))
 
 
-def profile_state_plane_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_state_plane(_req(spark, data_dir))
+def profile_state_plane(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_state_plane_of(_req(spark, data_dir))
 
 
 def profile_geo_columns(spark: SparkSession, data_dir: str) -> DataFrame:
