@@ -55,3 +55,25 @@ def test_full_profile_equals_family_jobs(spark, odd_dir):
     expected = bag(r for p in parts for r in p.collect())
     assert bag(full.collect()) == expected
     assert {r[0] for r in expected} == set(P.REQUEST_COLUMNS)
+
+
+@pytest.mark.parametrize("name", ["upsert_request_state", "dedupe_requests", "profile_unique_key",
+                                  "requests_by_type_city", "vehicle_noise_vs_collisions_by_zip"])
+def test_keyed_jobs_use_no_window(spark, small_dir, name):
+    assert "Window" not in plan_text(job(name)(spark, small_dir))
+
+
+def test_hot_key_keeps_every_row(spark):
+    from pyspark.sql import functions as F
+    from tests.helpers import request_rows
+    from urbanlens.plans import distributions as D
+    from urbanlens.plans import ingest as I
+    # One key and one type hold most of the rows (made-up rows for the test).
+    rows = [{"unique_key": "1", "complaint_type": "Noise", "city": "X"}] * 300
+    rows += [{"unique_key": str(i), "complaint_type": f"T{i % 7}", "city": "Y"} for i in range(2, 200)]
+    df = request_rows(spark, rows).repartition(8)
+    versions = {r["unique_key"]: (r["copies"], r["kind"]) for r in I.request_versions(df).collect()}
+    assert versions["1"] == (300, "repeat") and len(versions) == 199
+    counts = {r["complaint_type"]: r["n"] for r in D.count_by_type(df).collect()}
+    assert counts["Noise"] == 300 and sum(counts.values()) == 498
+    assert D.count_by_type_city(df).agg(F.sum("n")).first()[0] == 498

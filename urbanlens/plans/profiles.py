@@ -21,7 +21,7 @@ from urbanlens.functions.types import DATETIME, DECIMAL, INT, TEXT, base_type
 from urbanlens.functions.types import INT_SHAPE
 from urbanlens.operators.validate import (
     INVALID, LABEL_COLUMNS, NULL, VALID, LabelExprs, TextRule, apply_labels, distinct_values,
-    label_summary, label_text_values, mark_text, text_label_exprs,
+    label_marginals, label_summary, label_text_values, mark_text, text_label_exprs,
 )
 from urbanlens.plans.studies import ZIP_SHAPE
 from urbanlens.schema import REQUEST_COLUMNS
@@ -575,3 +575,9 @@ def profile_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per (column, base type, semantic type, validity) over every column."""
     return label_summary(profile_all(_req(spark, data_dir), _lists(spark, data_dir),
                                      tables.read_zip_codes_raw(spark, data_dir)))
+
+
+def profile_label_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column: cells per base type, per semantic type and per validity."""
+    return label_marginals(profile_all(_req(spark, data_dir), _lists(spark, data_dir),
+                                       tables.read_zip_codes_raw(spark, data_dir)))
