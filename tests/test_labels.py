@@ -204,3 +204,13 @@ def test_label_counts_sum_to_rows(spark, small_dir):
     by_dim = marg.groupBy("column_name", "dimension").agg(F.sum("n").alias("n")).collect()
     for r in by_dim:
         assert r["n"] == per_column[r["column_name"]]
+
+
+def test_resolution_rule_can_use_due_and_closed_dates(spark):
+    df = request_rows(spark, [{"created_date": "01/01/2016 09:00:00 AM", "resolution_action_date": "01/03/2016 09:00:00 AM",
+                               "due_date": "01/05/2016 09:00:00 AM", "closed_date": "01/04/2016 09:00:00 AM"}])
+    default = P.profile_due_and_resolution(df)
+    assert labels(default, "01/03/2016 09:00:00 AM", "resolution_action_date")[2] == "INVALID"
+    order = dict(P.DATE_ORDER, resolution_action_date=(("created_date",), ("due_date", "closed_date")))
+    fixed = P.profile_due_and_resolution(df, order)
+    assert labels(fixed, "01/03/2016 09:00:00 AM", "resolution_action_date")[:3] == ("DATETIME", "RES_DATE", "VALID")

@@ -159,34 +159,49 @@ ADDRESS_RULES = (
 # the full profile builds it once for all 52 columns, so it scans the
 # request table once and shuffles once, whatever the number of columns.
 
-DATE_ORDER_COLUMNS = ("closed_date", "due_date", "resolution_action_date")
-
-
-def _date_order_flags(requests: DataFrame) -> dict[str, Column]:
+# Date order rules: column -> (peers it must not precede, peers it must not follow).
+# The resolution date is compared with the created date on both sides, so it
+# must equal it; (("created_date",), ("due_date", "closed_date")) is the
+# evident intent and can be passed instead.
+DATE_ORDER = {
+    "closed_date": (("created_date", "due_date", "resolution_action_date"), ()),
+    "due_date": (("created_date",), ()),
+    "resolution_action_date": (("created_date",), ("created_date",)),
+}
+
+
+def _date_order_flags(requests: DataFrame, order: dict | None = None) -> dict[str, Column]:
     """Per row: is each dated column in order against the dates of the same request?
 
-    closed_date must not precede the created, due or resolution date;
-    due_date must not precede the created date; the resolution date must
-    equal it.  Blank or unreadable peers impose nothing; equality passes.
+    A column must not precede any of its ``not_before`` peers and must not
+    follow any of its ``not_after`` peers.  Blank or unreadable peers impose
+    nothing; equality passes.
     """
-    created = wallclock_seconds(strip("created_date"))
-    due = wallclock_seconds(strip("due_date"))
-    res = wallclock_seconds(strip("resolution_action_date"))
-    closed = wallclock_seconds(strip("closed_date"))
-    return {
-        "closed_date": F.coalesce(closed >= F.greatest(created, due, res), F.lit(True)),
-        "due_date": F.coalesce(due >= created, F.lit(True)),
-        "resolution_action_date": F.coalesce((res >= created) & (res <= created), F.lit(True)),
-    }
-
-
-def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    rules = DATE_ORDER if order is None else order
+    secs = {c: wallclock_seconds(strip(c)) for c in
+            {c for col, (lo, hi) in rules.items() for c in (col, *lo, *hi)}}
+    def bound(peers, pick):
+        cols = [secs[p] for p in peers]
+        return cols[0] if len(cols) == 1 else pick(*cols)
+
+    flags = {}
+    for col, (not_before, not_after) in rules.items():
+        ok = F.lit(True)
+        if not_before:
+            ok = ok & F.coalesce(secs[col] >= bound(not_before, F.greatest), F.lit(True))
+        if not_after:
+            ok = ok & F.coalesce(secs[col] <= bound(not_after, F.least), F.lit(True))
+        flags[col] = ok
+    return flags
+
+
+def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str], order: dict | None = None) -> DataFrame:
     """(column_name, v, ok, n) for ``columns``, aggregated before the shuffle.
 
     The date-order flags are computed on the wide row and carried through
     ``unpivot`` as id columns; each long row keeps the flag of its column.
     """
-    flags = {c: e for c, e in _date_order_flags(requests).items() if c in columns}
+    flags = {c: e for c, e in _date_order_flags(requests, order).items() if c in columns}
     flag_names = {c: f"_ok_{c}" for c in flags}
     wide = requests.select(*[strip(c).alias(c) for c in columns],
                            *[e.alias(flag_names[c]) for c, e in flags.items()])
@@ -275,10 +290,10 @@ def profile_closed(requests: DataFrame) -> DataFrame:
     return label_dates(value_table(requests, ["closed_date"]), ("closed_date",))
 
 
-def profile_due_and_resolution(requests: DataFrame) -> DataFrame:
-    """due_date must not precede the created time; the resolution date must equal it."""
+def profile_due_and_resolution(requests: DataFrame, order: dict | None = None) -> DataFrame:
+    """due_date must not precede the created time; by default the resolution date must equal it."""
     cols = ("due_date", "resolution_action_date")
-    return label_dates(value_table(requests, cols), cols)
+    return label_dates(value_table(requests, cols, order), cols)
 
 
 # ---------------------------------------------------------------- keys ---
