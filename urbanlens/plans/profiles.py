@@ -195,11 +195,14 @@ def _date_order_flags(requests: DataFrame, order: dict | None = None) -> dict[st
     return flags
 
 
-def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str], order: dict | None = None) -> DataFrame:
+def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str], order: dict | None = None,
+                aggregate: bool = True) -> DataFrame:
     """(column_name, v, ok, n) for ``columns``, aggregated before the shuffle.
 
     The date-order flags are computed on the wide row and carried through
     ``unpivot`` as id columns; each long row keeps the flag of its column.
+    With ``aggregate`` false every cell stays a row with n = 1, for callers
+    that aggregate once after labelling.
     """
     flags = {c: e for c, e in _date_order_flags(requests, order).items() if c in columns}
     flag_names = {c: f"_ok_{c}" for c in flags}
@@ -214,8 +217,10 @@ def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str], order
     ok = F.lit(None).cast("boolean")
     for c, name in flag_names.items():
         ok = F.when(F.col("column_name") == c, F.col(name)).otherwise(ok)
-    return (long_form.select("column_name", "v", ok.alias("ok"))
-            .groupBy("column_name", "v", "ok").agg(F.count(F.lit(1)).alias("n")))
+    cells = long_form.select("column_name", "v", ok.alias("ok"))
+    if not aggregate:
+        return cells.withColumn("n", F.lit(1).cast("bigint"))
+    return cells.groupBy("column_name", "v", "ok").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _only(values: DataFrame, columns) -> DataFrame:
@@ -282,18 +287,18 @@ def label_dates(values: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def profile_created(requests: DataFrame) -> DataFrame:
     """created_date: a 12-hour time in 2009-2017 is VALID, blank NULL, all else INVALID."""
-    return label_dates(value_table(requests, ["created_date"]), ("created_date",))
+    return label_dates(value_table(requests, ["created_date"], aggregate=False), ("created_date",))
 
 
 def profile_closed(requests: DataFrame) -> DataFrame:
     """closed_date: VALID when in range and not before created, due or resolution date."""
-    return label_dates(value_table(requests, ["closed_date"]), ("closed_date",))
+    return label_dates(value_table(requests, ["closed_date"], aggregate=False), ("closed_date",))
 
 
 def profile_due_and_resolution(requests: DataFrame, order: dict | None = None) -> DataFrame:
     """due_date must not precede the created time; by default the resolution date must equal it."""
     cols = ("due_date", "resolution_action_date")
-    return label_dates(value_table(requests, cols, order), cols)
+    return label_dates(value_table(requests, cols, order, aggregate=False), cols)
 
 
 # ---------------------------------------------------------------- keys ---
