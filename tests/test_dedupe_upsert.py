@@ -1,4 +1,7 @@
-"""Repeated keys and upserts, checked against a brute-force reading in pandas."""
+"""Repeated keys and upserts, checked against a brute-force reading in pandas.
+
+The small request and extract rows below are made up for the tests.
+"""
 
 import datetime
 

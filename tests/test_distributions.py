@@ -1,4 +1,7 @@
-"""Time buckets, days to close, hot spots and statistics on rows the tests build."""
+"""Time buckets, days to close, hot spots and statistics on rows the tests build.
+
+All request, weather and collision rows below are made up for the tests.
+"""
 
 import datetime
 

@@ -1,4 +1,7 @@
-"""Parsing raw extract lines, and reading back what the writers wrote."""
+"""Parsing raw extract lines, and reading back what the writers wrote.
+
+All extract lines and requests below are made up for the tests.
+"""
 
 import datetime
 import tempfile

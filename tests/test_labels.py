@@ -1,4 +1,7 @@
-"""Cell labels for hand-picked values, each checked against the rule it exercises."""
+"""Cell labels for hand-picked values, each checked against the rule it exercises.
+
+All request values below are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

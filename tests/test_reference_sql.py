@@ -1,6 +1,5 @@
 """Every job with a DuckDB statement returns the same rows as that statement."""
 
-import os
 
 import duckdb
 import pytest
