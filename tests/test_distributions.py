@@ -48,6 +48,7 @@ def test_mean_counts_unclosed_as_zero(spark):
         {"agency": "DPR", "created_date": "01/01/2016 09:00:00 AM", "closed_date": "01/11/2016 09:00:00 AM"},
         {"agency": " DPR", "created_date": "01/01/2016 09:00:00 AM"}])
     assert [tuple(r) for r in D.mean_closing_days(df, "agency").collect()] == [("DPR", 5.0)]
+    assert [tuple(r) for r in D.mean_closing_days(df, "agency", missing=None).collect()] == [("DPR", 10.0)]
 
 
 def test_hotspots_filter_heat_case_sensitively(spark):

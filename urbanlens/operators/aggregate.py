@@ -29,9 +29,13 @@ def count_matching(df: DataFrame, keys: Sequence[str], predicates: Mapping[str,
 
 
 def mean_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean_days") -> DataFrame:
-    """Group sum of ``value`` divided by the group's row count."""
-    return df.groupBy(*keys).agg(
-        (F.sum(F.coalesce(F.col(value), F.lit(0))).cast("double") / F.count(F.lit(1))).alias(name))
+    """Group mean of ``value``: its sum over the rows that have it, divided by their count.
+
+    When every row has a value (unclosed requests counted as 0 days) this is
+    the group sum divided by the group's row count; rows with a null value
+    are left out of both.
+    """
+    return df.groupBy(*keys).agg(F.avg(F.col(value)).cast("double").alias(name))
 
 
 def order_by_measure(df: DataFrame, measure: str, keys: Sequence[str],

@@ -116,10 +116,14 @@ def closing_days_histogram_of(requests: DataFrame) -> DataFrame:
     return order_by_measure(count_by(keyed, ["days"]), "n", ["days"])
 
 
-def mean_closing_days(requests: DataFrame, key: str) -> DataFrame:
-    """Mean days to close per stripped ``key``, unclosed requests as 0 days."""
+def mean_closing_days(requests: DataFrame, key: str, missing: int | None = 0) -> DataFrame:
+    """Mean days to close per stripped ``key``.
+
+    Unclosed or out-of-range requests count as ``missing`` days: 0 by
+    default, or left out of the mean with None.
+    """
     keyed = requests.select(strip(key).alias(key),
-                            TB.closing_days("created_date", "closed_date").alias("days"))
+                            TB.closing_days("created_date", "closed_date", missing=missing).alias("days"))
     return order_by_measure(mean_by(keyed, [key], "days"), "mean_days", [key])
 
 
