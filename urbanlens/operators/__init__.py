@@ -1,0 +1 @@
+"""Reusable DataFrame operators: grouping, statistics, reshaping, validation, de-duplication."""
