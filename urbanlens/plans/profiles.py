@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 from urbanlens.functions.dates import seconds_to_date, wallclock_seconds
 from urbanlens.functions.text import WHITESPACE_CLASS, strip
 from urbanlens.functions.types import DATETIME, DECIMAL, INT, TEXT, base_type
-from urbanlens.functions.types import INT_SHAPE
 from urbanlens.operators.validate import (
     INVALID, LABEL_COLUMNS, NULL, VALID, LabelExprs, TextRule, apply_labels, distinct_values,
     label_marginals, label_summary, label_text_values, mark_text, text_label_exprs,
 )
-from urbanlens.plans.studies import ZIP_SHAPE
+from urbanlens.operators.zips import ZIP_SHAPE, mark_known_zip, zip_part
 from urbanlens.schema import REQUEST_COLUMNS
 from urbanlens.sources import tables
-from urbanlens.sources.side_tables import known_zips, value_list_entries
+from urbanlens.sources.side_tables import value_list_entries
 
 # ------------------------------------------------------------ settings ---
 
@@ -325,19 +324,9 @@ ZIP_COLUMNS = ("incident_zip", "school_zip")
 
 
 def mark_known_zips(values: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """Add ``zip_found``: the ZIP part of a ZIP column's value is a known ZIP.
-
-    The probe is the value itself for a digit string and the text before the
-    first hyphen for ZIP-shaped text; other columns get no probe.
-    """
-    v = F.col("v")
+    """Add ``zip_found`` for rows of the ZIP columns (other columns get no probe)."""
     is_zip_column = F.col("column_name").isin(*ZIP_COLUMNS)
-    probe = (F.when(is_zip_column & v.rlike(INT_SHAPE), v)
-             .when(is_zip_column & v.rlike(ZIP_SHAPE), F.substring_index(v, "-", 1)))
-    known = known_zips(zip_codes).select(F.col("zip").alias("_zip_probe"), F.lit(True).alias("_known"))
-    return (values.withColumn("_zip_probe", probe).join(known, "_zip_probe", "left")
-            .withColumn("zip_found", F.coalesce(F.col("_known"), F.lit(False)))
-            .drop("_zip_probe", "_known"))
+    return mark_known_zip(values, F.when(is_zip_column, zip_part(F.col("v"))), zip_codes)
 
 
 def zip_label_exprs() -> LabelExprs:

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions.text import strip, strip_upper
 from urbanlens.functions.time_buckets import request_day
-from urbanlens.functions.types import INT_SHAPE, read_number
+from urbanlens.functions.types import read_number
 from urbanlens.operators.aggregate import count_by, count_matching, order_by_key
 from urbanlens.operators.reshape import share_of_total
 from urbanlens.operators.stats import flag_outliers, linear_fit, series_report
+from urbanlens.operators.zips import mark_known_zip, zip_part, zip_validity
 from urbanlens.sources import tables
-from urbanlens.sources.side_tables import known_zips, parse_collisions, parse_weather
+from urbanlens.sources.side_tables import parse_collisions, parse_weather
 
 # Complaint types of the studies, compared after stripping and upper-casing.
 HEATING_TYPES = ("HEATING", "HEAT/HOT WATER")
@@ -43,9 +44,6 @@ HOMELESS_ENCAMPMENT = "HOMELESS ENCAMPMENT"
 UNSPECIFIED_BOROUGH = "UNSPECIFIED"
 STUDY_BOROUGH = "BROOKLYN"
 
-# ZIP shape: optional '-', five digit-or-'+' characters, optional '-' and four more.
-ZIP_SHAPE = r"^-?[0-9+]{5}(-[0-9+]{4})?$"
-
 
 def _type() -> Column:
     return strip_upper("complaint_type")
@@ -71,22 +69,16 @@ def daily_collisions(collisions: DataFrame, borough: str | None = None) -> DataF
     return count_by(parsed.where(F.col("day").isNotNull()), ["day"], "collisions")
 
 
-def zip_validity_lookup(values: DataFrame, col: str, zips: DataFrame) -> DataFrame:
+def zip_validity_lookup(values: DataFrame, col: str, zip_codes: DataFrame) -> DataFrame:
     """Add ``zip_valid`` (true / false / null for missing) for a stripped ZIP column.
 
     A digit string is valid when it is a known ZIP.  Other text is missing
     when blank or ``Unspecified``, and valid when ZIP-shaped with its part
-    before the first hyphen known.  The lookup runs on distinct values.
+    before the first hyphen known.
     """
     v = F.col(col)
-    probe = (F.when(v.rlike(INT_SHAPE), v)
-             .when(v.rlike(ZIP_SHAPE), F.substring_index(v, "-", 1)))
-    distinct_values = values.select(col).distinct().withColumn("_probe", probe)
-    known = zips.select(F.col("zip").alias("_probe"), F.lit(True).alias("_known"))
-    status = (distinct_values.join(known, "_probe", "left")
-              .select(col, F.when((v == "") | (v == "Unspecified"), F.lit(None).cast("boolean"))
-                      .otherwise(F.coalesce(F.col("_known"), F.lit(False))).alias("zip_valid")))
-    return values.join(status, col, "left")
+    marked = mark_known_zip(values, zip_part(v), zip_codes)
+    return marked.withColumn("zip_valid", zip_validity(v, F.col("zip_found"))).drop("zip_found")
 
 
 # --------------------------------------------------------- daily study ---
@@ -152,7 +144,7 @@ def vehicle_zip_series(requests: DataFrame, zips: DataFrame) -> DataFrame:
                      _type().contains(VEHICLE_NOISE).alias("_hit"))
              .where(F.col("day").isNotNull()))
     per_key = count_matching(keyed, ["day", "zip"], {"n": F.col("_hit")})
-    checked = zip_validity_lookup(per_key, "zip", known_zips(zips))
+    checked = zip_validity_lookup(per_key, "zip", zips)
     return checked.select("day", "zip",
                           F.when(F.col("zip_valid"), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"))
 
@@ -160,7 +152,7 @@ def vehicle_zip_series(requests: DataFrame, zips: DataFrame) -> DataFrame:
 def zip_collisions(collisions: DataFrame, zips: DataFrame) -> DataFrame:
     """(day, zip, collisions) over collisions with a readable day and valid ZIP."""
     parsed = parse_collisions(collisions).where(F.col("day").isNotNull())
-    checked = zip_validity_lookup(parsed.select("day", "zip"), "zip", known_zips(zips))
+    checked = zip_validity_lookup(parsed.select("day", "zip"), "zip", zips)
     return count_by(checked.where(F.col("zip_valid")), ["day", "zip"], "collisions")
 
 
