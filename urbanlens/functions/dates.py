@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions.text import WHITESPACE_CLASS, col_of, collapse_whitespace
 
-DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Year 0000 is refused: Spark's year field accepts it, but there is no year zero.
+YEAR = r"(?!0000)[0-9]{4}"
+DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/" + YEAR + r"$"
 DATETIME_SHAPE = (
-    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + WHITESPACE_CLASS + r"+"
+    r"^[0-9]{1,2}/[0-9]{1,2}/" + YEAR + WHITESPACE_CLASS + r"+"
     r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}" + WHITESPACE_CLASS + r"+[AaPp][Mm]$"
 )
 SECONDS_PER_DAY = 86400
@@ -33,7 +35,7 @@ def read_date(c: str | Column) -> Column:
 def read_compact_date(c: str | Column) -> Column:
     """``yyyyMMdd`` text as a date; null when it does not read."""
     text = col_of(c)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^" + YEAR + r"[0-9]{4}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def wallclock_seconds(c: str | Column) -> Column:
