@@ -77,3 +77,11 @@ def test_hot_key_keeps_every_row(spark):
     counts = {r["complaint_type"]: r["n"] for r in D.count_by_type(df).collect()}
     assert counts["Noise"] == 300 and sum(counts.values()) == 498
     assert D.count_by_type_city(df).agg(F.sum("n")).first()[0] == 498
+
+
+def test_full_profile_covers_every_column(spark, small_dir):
+    from urbanlens.plans import profiles as P
+    from urbanlens.sources import tables
+    df = P.profile_all(tables.read_requests(spark, small_dir), tables.read_value_lists_raw(spark, small_dir),
+                       tables.read_zip_codes_raw(spark, small_dir))
+    assert {r[0] for r in df.select("column_name").distinct().collect()} == set(P.REQUEST_COLUMNS)

@@ -447,11 +447,11 @@ ALL_TEXT_RULES = (DICTIONARY_RULES + NAME_RULES + TRANSPORT_RULES + BOROUGH_RULE
                   + ADDRESS_RULES)
 
 
-def _families() -> list[tuple[tuple[str, ...], LabelExprs]]:
+def _families(text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> list[tuple[tuple[str, ...], LabelExprs]]:
     return [
         (("unique_key",), key_label_exprs()),
         (tuple(DATE_SEMANTICS), date_label_exprs()),
-        (tuple(r.column for r in ALL_TEXT_RULES), text_label_exprs(ALL_TEXT_RULES)),
+        (tuple(r.column for r in text_rules), text_label_exprs(text_rules)),
         (ZIP_COLUMNS, zip_label_exprs()),
         (STATE_PLANE_COLUMNS, state_plane_label_exprs()),
         (GEO_COLUMNS, geo_label_exprs()),
@@ -467,20 +467,22 @@ def _by_family(families, pick) -> Column:
     return expr
 
 
-def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
+def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame,
+                text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> DataFrame:
     """Every column's labels in one linear plan (the full table profile).
 
     One scan builds the (column, value, date-order flag) counts of all 52
     columns; the dictionary and ZIP lookups are left joins on keys computed
     per row (null for columns without a lookup), and one projection labels
     every row by its column's family.  Only the substring search reads the
-    value table a second time, pruned to the address columns.
+    value table a second time, pruned to the address columns.  ``text_rules``
+    replaces the built-in rules of the text columns; columns no family
+    covers are left out.
     """
-    families = _families()
-    covered = {c for cols, _ in families for c in cols}
-    assert covered == set(REQUEST_COLUMNS), sorted(set(REQUEST_COLUMNS) - covered)
-    values = value_table(requests, REQUEST_COLUMNS)
-    marked = mark_known_zips(mark_text(values, ALL_TEXT_RULES, value_list_entries(value_lists)), zip_codes)
+    families = _families(text_rules)
+    covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in families)]
+    values = value_table(requests, covered)
+    marked = mark_known_zips(mark_text(values, text_rules, value_list_entries(value_lists)), zip_codes)
     typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(F.col("v"))
     labelled = (marked.withColumn("base_type", base_type(typed_value))
                 .withColumn("validity", _by_family(families, lambda e: e.validity))
