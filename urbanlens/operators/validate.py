@@ -117,11 +117,15 @@ def mark_membership(values: DataFrame, rules: Sequence[TextRule], entries: DataF
 def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame) -> DataFrame:
     """Add ``in_text``: the upper-cased value contains an entry of its list.
 
-    A plain substring test, with no word boundaries.  Instead of testing
-    every value against every entry, each distinct probe is cut into its
-    substrings at the lengths that entries have, and those substrings are
-    equi-joined with the entries.  The work grows with the probe length
-    times the number of distinct entry lengths, not with the list size.
+    A plain substring test, with no word boundaries, computed with
+    equi-joins only.  Every start position of each distinct probe is keyed
+    by its first one and two characters; joining those keys with the
+    (prefix, length) pairs of the entries keeps only the positions where
+    some entry could start, with the lengths such entries have.  The piece
+    of that length at that position is then equi-joined with the entries.
+    Every match starts at a position whose prefix is an entry's prefix, so
+    the test is exact, and the work grows with the probe lengths, not with
+    probe length times list size.
     """
     text_rules = [r for r in rules if r.contains_list]
     if not text_rules:
@@ -131,16 +135,22 @@ def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: Data
              .withColumn("_list", per_column(text_rules, lambda r: F.lit(r.contains_list)))
              .withColumn("_probe", per_column(text_rules, lambda r: _probe(r, v))))
     list_names = sorted({r.contains_list for r in text_rules})
-    wanted = entries.where(F.col("list_name").isin(*list_names))
-    lengths = wanted.select(F.array_sort(F.collect_set(F.length("entry")))).scalar()
+    wanted = (entries.where(F.col("list_name").isin(*list_names))
+              .select(F.col("list_name").alias("_list"), "entry"))
+    # Entries of one character are keyed by that character, longer ones by their first two.
+    starts = wanted.select("_list", F.substring("entry", 1, 2).alias("_key"),
+                           F.length("entry").alias("_len")).distinct()
     probes = keyed.where(F.col("_list").isNotNull()).select("_list", "_probe").distinct()
     size = F.length("_probe")
-    starts = probes.select("_list", "_probe", F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)))).alias("_at"))
-    cuts = (starts.select("_list", "_probe", "_at", F.explode(lengths).alias("_len"))
-            .where(F.col("_at") + F.col("_len") - 1 <= size))
+    positions = probes.select("_list", "_probe",
+                              F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)))).alias("_at"))
+    keys = positions.select("_list", "_probe", "_at",
+                            F.explode(F.array(F.substring("_probe", F.col("_at"), 1),
+                                              F.substring("_probe", F.col("_at"), 2))).alias("_key"))
+    cuts = (keys.join(starts, ["_list", "_key"], "inner")
+            .where((F.length("_key") == F.least(F.col("_len"), F.lit(2))) & (F.col("_at") + F.col("_len") - 1 <= size)))
     pieces = cuts.select("_list", "_probe", F.substring("_probe", F.col("_at"), F.col("_len")).alias("entry"))
-    matched = (pieces
-               .join(wanted.select(F.col("list_name").alias("_list"), "entry"), ["_list", "entry"], "left_semi")
+    matched = (pieces.join(wanted, ["_list", "entry"], "left_semi")
                .select("_list", "_probe").distinct()
                .withColumn("_hit", F.lit(True)))
     return (keyed.join(matched, ["_list", "_probe"], "left")
