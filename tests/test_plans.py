@@ -30,12 +30,25 @@ def test_type_profile_scans_once(spark, small_dir):
     assert text.count("FileScan parquet") == 1
 
 
-def test_full_profile_reads_requests_at_most_twice(spark, small_dir):
+def test_full_profile_reads_each_column_at_most_twice(spark, small_dir):
+    import re
     from urbanlens.plans import profiles as P
     from urbanlens.sources import tables
     df = P.profile_all(tables.read_requests(spark, small_dir), tables.read_value_lists_raw(spark, small_dir),
                        tables.read_zip_codes_raw(spark, small_dir))
-    assert plan_text(df).count("service_requests.parquet") <= 2
+    previous = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "500")
+    try:
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", previous)
+    reads = {}
+    for scan in re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*service_requests", text):
+        for column in {c.split("#")[0] for c in scan.split(",")}:
+            reads[column.strip()] = reads.get(column.strip(), 0) + 1
+    assert set(reads) == set(P.REQUEST_COLUMNS)
+    assert max(reads.values()) <= 2
+    assert {c for c, k in reads.items() if k == 2} <= {"incident_address", "school_address"}
 
 
 def test_full_profile_equals_family_jobs(spark, odd_dir):

@@ -114,7 +114,8 @@ def mark_membership(values: DataFrame, rules: Sequence[TextRule], entries: DataF
             .drop("_list", "_probe", "_hit"))
 
 
-def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame) -> DataFrame:
+def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame,
+                     probe_values: DataFrame | None = None) -> DataFrame:
     """Add ``in_text``: the upper-cased value contains an entry of its list.
 
     A plain substring test, with no word boundaries, computed with
@@ -125,22 +126,28 @@ def mark_containment(values: DataFrame, rules: Sequence[TextRule], entries: Data
     of that length at that position is then equi-joined with the entries.
     Every match starts at a position whose prefix is an entry's prefix, so
     the test is exact, and the work grows with the probe lengths, not with
-    probe length times list size.
+    probe length times list size.  ``probe_values`` (same columns as
+    ``values``, holding at least the searched columns) lets a caller derive
+    the distinct probes from a narrower table.
     """
     text_rules = [r for r in rules if r.contains_list]
     if not text_rules:
         return values.withColumn("in_text", F.lit(False))
     v = F.col("v")
-    keyed = (values
-             .withColumn("_list", per_column(text_rules, lambda r: F.lit(r.contains_list)))
-             .withColumn("_probe", per_column(text_rules, lambda r: _probe(r, v))))
+
+    def with_probe(df: DataFrame) -> DataFrame:
+        return (df.withColumn("_list", per_column(text_rules, lambda r: F.lit(r.contains_list)))
+                .withColumn("_probe", per_column(text_rules, lambda r: _probe(r, v))))
+
+    keyed = with_probe(values)
+    source = keyed if probe_values is None else with_probe(probe_values)
     list_names = sorted({r.contains_list for r in text_rules})
     wanted = (entries.where(F.col("list_name").isin(*list_names))
               .select(F.col("list_name").alias("_list"), "entry"))
     # Entries of one character are keyed by that character, longer ones by their first two.
     starts = wanted.select("_list", F.substring("entry", 1, 2).alias("_key"),
                            F.length("entry").alias("_len")).distinct()
-    probes = keyed.where(F.col("_list").isNotNull()).select("_list", "_probe").distinct()
+    probes = source.where(F.col("_list").isNotNull()).select("_list", "_probe").distinct()
     size = F.length("_probe")
     positions = probes.select("_list", "_probe",
                               F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)))).alias("_at"))
@@ -204,11 +211,12 @@ def text_label_exprs(rules: Sequence[TextRule]) -> LabelExprs:
     return LabelExprs(validity, semantic, reported)
 
 
-def mark_text(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None) -> DataFrame:
+def mark_text(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None,
+              probe_values: DataFrame | None = None) -> DataFrame:
     """Add ``in_list`` and ``in_text`` for the dictionary and substring rules."""
     if entries is None:
         return values.withColumn("in_list", F.lit(False)).withColumn("in_text", F.lit(False))
-    return mark_containment(mark_membership(values, rules, entries), rules, entries)
+    return mark_containment(mark_membership(values, rules, entries), rules, entries, probe_values)
 
 
 def label_text_values(values: DataFrame, rules: Sequence[TextRule], entries: DataFrame | None = None) -> DataFrame:

@@ -467,28 +467,59 @@ def _by_family(families, pick) -> Column:
     return expr
 
 
-def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame,
-                text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> DataFrame:
-    """Every column's labels in one linear plan (the full table profile).
-
-    One scan builds the (column, value, date-order flag) counts of all 52
-    columns; the dictionary and ZIP lookups are left joins on keys computed
-    per row (null for columns without a lookup), and one projection labels
-    every row by its column's family.  Only the substring search reads the
-    value table a second time, pruned to the address columns.  ``text_rules``
-    replaces the built-in rules of the text columns; columns no family
-    covers are left out.
+def _label_values(requests: DataFrame, columns: list[str], families, text_rules,
+                  value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """Labels of the distinct values of ``columns``, each by its column's family.
+
+    The substring search takes its probes from a value table of only the
+    searched columns, so no other column is read twice.
     """
-    families = _families(text_rules)
-    covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in families)]
-    values = value_table(requests, covered)
-    marked = mark_known_zips(mark_text(values, text_rules, value_list_entries(value_lists)), zip_codes)
+    values = value_table(requests, columns)
+    searched = [r.column for r in text_rules if r.contains_list and r.column in columns]
+    probe_values = value_table(requests, searched) if searched and len(searched) < len(columns) else None
+    marked = mark_known_zips(mark_text(values, text_rules, value_list_entries(value_lists), probe_values), zip_codes)
     typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(F.col("v"))
     labelled = (marked.withColumn("base_type", base_type(typed_value))
                 .withColumn("validity", _by_family(families, lambda e: e.validity))
                 .withColumn("semantic_type", _by_family(families, lambda e: e.semantic))
                 .withColumn("value", _by_family(families, lambda e: e.value)))
-    return _merge_counts(labelled.select(*LABEL_COLUMNS))
+    return labelled.select(*LABEL_COLUMNS)
+
+
+def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFrame,
+                text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> DataFrame:
+    """Every column's labels (the full table profile), each value shuffled once.
+
+    Three plans over disjoint columns, each reading only its columns:
+
+    * date columns are labelled per cell (their labels depend on the other
+      dates of the request) and then counted per label row;
+    * columns whose reported value is rewritten (white space collapsed) are
+      counted per value, labelled, and counted again per reported value;
+    * every other column is counted per value and labelled; its rows are
+      already one per (column, value).
+
+    The dictionary and ZIP lookups are left joins on keys computed per row
+    (null for columns without a lookup); only the substring search reads its
+    columns a second time.  ``text_rules`` replaces the built-in rules of the
+    text columns; columns no family covers are left out.
+    """
+    families = _families(text_rules)
+    covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in families)]
+    dates = [c for c in covered if c in DATE_SEMANTICS]
+    rewritten = [r.column for r in text_rules if r.collapse_reported and r.column in covered]
+    others = [c for c in covered if c not in dates and c not in rewritten]
+    parts = []
+    if dates:
+        parts.append(_merge_counts(_labelled(value_table(requests, dates, aggregate=False), dates, date_label_exprs())))
+    if rewritten:
+        parts.append(_merge_counts(_label_values(requests, rewritten, families, text_rules, value_lists, zip_codes)))
+    if others:
+        parts.append(_label_values(requests, others, families, text_rules, value_lists, zip_codes))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- jobs ---
