@@ -8,12 +8,18 @@ measure does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.functions.dates import read_compact_date, read_date
-from urbanlens.functions.text import strip, strip_upper
+from urbanlens.functions.text import WHITESPACE, strip, strip_upper
 from urbanlens.functions.types import read_integer, read_number
+from urbanlens.sources.extracts import csv_fields
+
+# Field order of the raw side-table exports, as read by position.
+WEATHER_FIELDS = ("station", "station_name", "reading_date", "mean_temp", "precipitation")
+COLLISION_FIELDS = ("crash_date", "crash_time", "borough", "zip_code")
+RENT_FIELDS = ("year", "borough", "area_code", "median_rent", "households")
 
 
 def value_list_entries(value_lists: DataFrame) -> DataFrame:
@@ -48,9 +54,13 @@ def parse_weather(weather: DataFrame) -> DataFrame:
 
 
 def parse_collisions(collisions: DataFrame) -> DataFrame:
-    """(collision_id, day, borough, zip) per collision; day null when unreadable."""
+    """(collision_id, day, borough, zip) per collision; day null when unreadable.
+
+    Raw exports without an id column give (day, borough, zip).
+    """
+    ids = ["collision_id"] if "collision_id" in collisions.columns else []
     return collisions.select(
-        "collision_id",
+        *ids,
         read_date(strip("crash_date")).alias("day"),
         strip_upper("borough").alias("borough"),
         strip("zip_code").alias("zip"),
@@ -64,3 +74,33 @@ def parse_income(rent: DataFrame) -> DataFrame:
                     strip_upper("borough").alias("borough"),
                     read_number(strip("median_rent")).alias("measure"))
             .where(F.col("year").isNotNull() & F.col("measure").isNotNull()))
+
+
+def read_csv_fields(spark: SparkSession, path: str, fields: tuple[str, ...], skip_containing: str | None = None) -> DataFrame:
+    """Headerless CSV text read by position into named text fields.
+
+    Quoted commas and doubled quotes are handled; an empty field is ``''``
+    and a field missing from a short line is null; fields past the named
+    ones are ignored.  Lines containing ``skip_containing`` (a header
+    marker) and blank lines are dropped.
+    """
+    lines = spark.read.text(path)
+    keep = F.btrim(F.col("value"), F.lit(WHITESPACE)) != ""
+    if skip_containing:
+        keep = keep & ~F.col("value").contains(skip_containing)
+    return csv_fields(lines.where(keep), "value", fields)
+
+
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw weather export: field 2 the yyyyMMdd date, field 3 the mean temperature."""
+    return read_csv_fields(spark, path, WEATHER_FIELDS)
+
+
+def read_collisions_csv(spark: SparkSession, path: str, header_marker: str = "DATE") -> DataFrame:
+    """Raw collision export: field 0 the date, 2 the borough, 3 the ZIP; header lines dropped."""
+    return read_csv_fields(spark, path, COLLISION_FIELDS, skip_containing=header_marker)
+
+
+def read_rent_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw yearly housing export: field 0 the year, 1 the borough, 3 the measure."""
+    return read_csv_fields(spark, path, RENT_FIELDS)
