@@ -56,16 +56,19 @@ def latest_by_key(base: DataFrame, updates: DataFrame, key: str, fields: Sequenc
     others = [c for c in fields if c != key]
 
     def shaped(df: DataFrame, from_update: bool) -> DataFrame:
-        rank = [F.lit(from_update).alias("_from_update")]
+        stripped = strip(key)
+        rank = [(stripped != "").alias("_keyed"), F.lit(from_update).alias("_from_update")]
         rank += [F.col(o) if from_update else F.lit(None).cast(updates.schema[o].dataType).alias(o)
                  for o in order]
         payload = [F.col(c) for c in others]
-        return df.select(strip(key).alias("_key"),
-                         F.struct(*rank, *payload).alias("_row"))
+        return df.select(stripped.alias("_key"), F.struct(*rank, *payload).alias("_row"))
 
+    # Blank keys are dropped after the aggregation, through a field of the
+    # aggregated row: a test on the key itself would be pushed below the
+    # aggregation and repeat the parsing of every extract line.
     candidates = shaped(base, False).unionByName(shaped(updates, True))
-    winners = (candidates.where(F.col("_key") != "")
-               .groupBy("_key").agg(F.max("_row").alias("_row")))
+    winners = (candidates.groupBy("_key").agg(F.max("_row").alias("_row"))
+               .where(F.col("_row._keyed")))
     source = F.when(F.col("_row._from_update"), F.lit("extract")).otherwise(F.lit("base"))
     return winners.select(F.col("_key").alias(key), *[F.col(f"_row.{c}").alias(c) for c in others],
                           source.alias("source")).select(key, *others, "source")
