@@ -98,3 +98,7 @@ def test_full_profile_covers_every_column(spark, small_dir):
     df = P.profile_all(tables.read_requests(spark, small_dir), tables.read_value_lists_raw(spark, small_dir),
                        tables.read_zip_codes_raw(spark, small_dir))
     assert {r[0] for r in df.select("column_name").distinct().collect()} == set(P.REQUEST_COLUMNS)
+
+
+def test_upsert_parses_each_line_once(spark, small_dir):
+    assert plan_text(job("upsert_request_state")(spark, small_dir)).count("from_csv") == 1
