@@ -1,11 +1,12 @@
 """Cell validation: base type, semantic type and validity labels.
 
-Every label job first reduces the request table to its distinct
+Text label jobs first reduce the request table to its distinct
 ``(column_name, value)`` pairs with a count, going to long form with
 ``unpivot`` and aggregating partially on the map side.  Labels, dictionary
 joins and substring searches then run once per distinct value.  Because the
 joins see each value once, a value that fills a third of the table (a blank
-or ``Unspecified``) costs the same as any other.
+or ``Unspecified``) costs the same as any other.  (Date labels, which depend
+on the other dates of the same request, are computed per cell and counted.)
 
 Text rules share one decision order on the stripped value:
 
