@@ -55,6 +55,7 @@ def base_type(c: str | Column) -> Column:
         F.when(~F.substring(text, 1, 1).isin(*_TYPED_STARTS), F.lit(TEXT))
         .when(is_int(text), F.lit(INT))
         .when(is_decimal(text), F.lit(DECIMAL))
+        .when(~text.contains("/"), F.lit(TEXT))
         .when(text.rlike(DATE_SHAPE) & read_date(text).isNotNull(), F.lit(DATE))
         .when(wallclock_seconds(text).isNotNull(), F.lit(DATETIME))
         .otherwise(F.lit(TEXT))
