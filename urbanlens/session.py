@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,28 +34,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach.  When the setting is
-    missing (a local run or a test) a fresh private folder is made and set,
-    so later calls in the same session agree on it.
+    A cluster names a folder that every executor can reach; leaving it unset
+    there is an error, because executors cannot read one machine's own disk.
+    A local run or a test without the setting gets a fresh private folder,
+    which later calls in the same session share.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="urbanlens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A folder under the shared checkpoint root, unique to this call."""
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        import uuid
-        return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{purpose}-", dir=local_root)
+    """The path of a folder under the shared root that no other call uses; Spark creates it on writing."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
