@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from urbanlens.llm.common import identified_texts, stored
 
@@ -253,7 +254,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 200,
         cut, f"doc_id {dict(texts.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
     """The text of UTF-8 bytes, without characters of which a cut left only a part."""
     return data.map(lambda b: b.decode("utf-8", "ignore"))
