@@ -178,7 +178,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int, entries_p
     """Byte spans (doc_id, first, past) covered by repeated strings; spans may overlap."""
     kind = dict(texts.dtypes)["doc_id"]
     parsed = parse(texts, length)
-    known = parsed.groupBy("trigger").count().where("count > 1").select("trigger")
+    # Stored, so that the join below deals out rows anew and a trigger found everywhere can be split over tasks.
+    known = stored(spark, parsed.groupBy("trigger").count().where("count > 1").select("trigger"), "triggers")
     core = stored(spark, parsed.join(known, "trigger", "left_semi"), "parse")
     dictionary = stored(spark, core.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at", "windows")).alias("place")), "dictionary")
