@@ -36,6 +36,8 @@ def fold_into_state(spark: SparkSession, landing: str, schema, state: str, files
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Many small stores need no disk space set aside in advance.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = session.readStream.schema(schema)
     if files_per_batch:
