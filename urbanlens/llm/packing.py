@@ -14,55 +14,83 @@ the same for any corpus.  Everything per document happens in Spark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from urbanlens.llm.common import identified_texts, stored, with_running_total
 
 # Encoded words kept by a task for reuse; beyond it the store starts afresh, which costs time only.
-CACHED_WORDS = 600_000
-LONGEST_CACHED = 64
+CACHED_WORDS = 700_000
+LONGEST_CACHED = 40
+# Documents whose ids a task holds before passing them on.
+ROWS_AT_ONCE = 1000
 ITERATIONS = 400
 
 
-def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, end_id: int,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, ids (little-endian unsigned 32-bit token ids, ``end_id`` last) and n_tokens.
+class WordCoder:
+    """Encodes texts word by word, each new word once.
 
     The tokenizer must treat spaces and line feeds as breaks that leave no
-    token of their own, so that each word is encoded by itself and once.
+    token of their own, and a letter and a full stop or comma as parted.
     """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Codes of words that are not known; those that may come again are kept."""
+        marked = {w for w in words if w[-1] in ".," and w[:-1].isalpha()}
+        plain = words - marked | {part for w in marked for part in (w[:-1], w[-1])}
+        plain = [w for w in plain if w not in self.known]
+        codes = {w: np.array(code.ids, "<u4").tobytes() for at in range(0, len(plain), 1000)
+                 for w, code in zip(plain[at:], self.tokenizer.encode_batch_fast(plain[at:at + 1000], add_special_tokens=False))}
+        known = self.known
+        new = codes | {w: codes.get(w[:-1], known.get(w[:-1])) + codes.get(w[-1], known.get(w[-1])) for w in marked}
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+        known.update((w, code) for w, code in codes.items() if len(w) <= LONGEST_CACHED)
+        return new
+
+    def __call__(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit numbers."""
+        words = text.replace("\n", " ").split(" ")
+        known = self.known
+        missing = {w for w in words if w not in known}
+        if missing:
+            # Learning may start the store afresh, so this text's known words are looked up first.
+            known = {w: known[w] for w in set(words) - missing} | self._learn(missing)
+        return b"".join(map(known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _coder(path: str) -> WordCoder:
+    """The coder of a Python worker, which serves many tasks one after another."""
+    return WordCoder(path)
+
+
+def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, end_id: int,
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, ids (little-endian unsigned 32-bit token ids, ``end_id`` last) and n_tokens."""
     spark.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rsplit("/", 1)[-1]
     texts = identified_texts(documents, id_col, text_col)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        end = np.uint32(end_id).tobytes()
-        known: dict[str, bytes] = {"": b""}
-
-        def ids_of(text: str) -> bytes:
-            words = text.replace("\n", " ").split(" ")
-            missing = list({word for word in words if word not in known})
-            new = {word: np.array(code.ids, "<u4").tobytes()
-                   for word, code in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False))}
-            found = b"".join([known[w] if w in known else new[w] for w in words]) if new else b"".join(map(known.__getitem__, words))
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-            known.update((word, code) for word, code in new.items() if len(word) <= LONGEST_CACHED)
-            return found + end
-
+        code, end = _coder(SparkFiles.get(name)), np.uint32(end_id).tobytes()
         for batch in batches:
-            ids = [ids_of(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at:at + ROWS_AT_ONCE]
+                ids = [code(text) + end for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
 
     return texts.mapInPandas(encode, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, n_tokens long")
 
