@@ -26,7 +26,7 @@ from urbanlens.llm.common import identified_texts
 # How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces kept by a task for reuse; beyond it the store starts afresh, which costs time only.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 2_000_000
 LONGEST_CACHED = 40
 # Ranks under one bit of the upper bitmap, as a power of two.
 WORD_BITS = 8

@@ -26,55 +26,69 @@ from tokenizers import Tokenizer
 from urbanlens.llm.common import identified_texts, stored, with_running_total
 
 # Encoded words kept by a task for reuse; beyond it the store starts afresh, which costs time only.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 LONGEST_CACHED = 40
 # Documents whose ids a task holds before passing them on.
 ROWS_AT_ONCE = 1000
 ITERATIONS = 400
 
 
-class WordCoder:
-    """Encodes texts word by word, each new word once.
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies write for each byte."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+class WordCodes(dict):
+    """Token ids per word, little-endian unsigned 32-bit; a new word is encoded when first looked up.
 
     The tokenizer must treat spaces and line feeds as breaks that leave no
     token of their own, and a letter and a full stop or comma as parted.
+    Words of Latin letters go straight to the vocabulary's merges where that
+    gives what the whole tokenizer gives; all others take the whole way.
     """
 
+    letters = _byte_letters()
+    probes = ("word", "Word", "Straße", "Élève", "ñandú", "Øre", "x")
+
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Codes of words that are not known; those that may come again are kept."""
-        marked = {w for w in words if w[-1] in ".," and w[:-1].isalpha()}
-        plain = words - marked | {part for w in marked for part in (w[:-1], w[-1])}
-        plain = [w for w in plain if w not in self.known]
-        codes = {w: np.array(code.ids, "<u4").tobytes() for at in range(0, len(plain), 1000)
-                 for w, code in zip(plain[at:], self.tokenizer.encode_batch_fast(plain[at:at + 1000], add_special_tokens=False))}
-        known = self.known
-        new = codes | {w: codes.get(w[:-1], known.get(w[:-1])) + codes.get(w[-1], known.get(w[-1])) for w in marked}
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        known.update((w, code) for w, code in codes.items() if len(w) <= LONGEST_CACHED)
-        return new
-
-    def __call__(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        missing = {w for w in words if w not in known}
-        if missing:
-            # Learning may start the store afresh, so this text's known words are looked up first.
-            known = {w: known[w] for w in set(words) - missing} | self._learn(missing)
-        return b"".join(map(known.__getitem__, words))
+        self.merges = self.tokenizer.model.tokenize
+        self.direct = all(self._merged(w) == self._whole(w) for w in self.probes)
+
+    def _merged(self, word: str) -> bytes:
+        seen = word.lower().encode().decode("latin-1").translate(self.letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.merges(seen)])
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        # Some capitals have a small form of letter and accent; those take the whole way.
+        if word[-1] in ".," and word[:-1].lower().isalpha():
+            code = self[word[:-1]] + self[word[-1]]
+        elif self.direct and max(word) < "\u0250" and word.lower().isalpha():
+            code = self._merged(word)
+        else:
+            code = self._whole(word)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+                self[""] = b""
+            self[word] = code
+        return code
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def _coder(path: str) -> WordCoder:
-    """The coder of a Python worker, which serves many tasks one after another."""
-    return WordCoder(path)
+def _codes(path: str) -> WordCodes:
+    """The codes known to a Python worker, which serves many tasks one after another."""
+    return WordCodes(path)
 
 
 def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, end_id: int,
@@ -85,11 +99,11 @@ def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, en
     texts = identified_texts(documents, id_col, text_col)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code, end = _coder(SparkFiles.get(name)), np.uint32(end_id).tobytes()
+        codes, end = _codes(SparkFiles.get(name)), np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[at:at + ROWS_AT_ONCE]
-                ids = [code(text) + end for text in part["text"]]
+                ids = [codes.encode(text) + end for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
 
     return texts.mapInPandas(encode, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, n_tokens long")
