@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import pandas as pd
@@ -21,7 +20,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanlens.llm.common import identified_texts
+from urbanlens.llm.common import identified_texts, in_slices, worker_state
 
 # How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,12 +136,6 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
-def _codec(path: str, pattern: str) -> BytePairCodec:
-    """The codec of a Python worker, which serves many tasks one after another."""
-    return BytePairCodec.from_file(path, pattern)
-
-
 def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, ids (array of int), decoded (the bytes that the ids stand for).
@@ -179,8 +172,9 @@ def _coder(spark: SparkSession, rank_file: str, pattern: str, result):
     name = rank_file.rsplit("/", 1)[-1]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(SparkFiles.get(name), pattern)
-        for batch in batches:
+        path = SparkFiles.get(name)
+        codec = worker_state((BytePairCodec, path, pattern), lambda: BytePairCodec.from_file(path, pattern))
+        for batch in in_slices(batches):
             rows = [(doc_id, *result(codec, codec.encode(text))) for doc_id, text in zip(batch["doc_id"], batch["text"])]
             yield pd.DataFrame(rows)
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanlens.session import new_run_folder
 
 # Rows that one task numbers; the number of buckets follows from it and the row count.
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 20_000
+# Rows that a Python task works on at once; bounds what it holds of long texts.
+ROWS_AT_ONCE = 1000
+
+_worker_state: dict = {}
 
 
 def identified_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -27,6 +35,30 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Incoming batches in pieces of at most ``ROWS_AT_ONCE`` rows."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[at:at + ROWS_AT_ONCE]
+
+
+def worker_state(key: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in this Python worker for its next tasks.
+
+    A worker serves the tasks of all operators in turn; it keeps one state
+    only, so what an earlier operator had stored is freed.
+    """
+    if key not in _worker_state:
+        _worker_state.clear()
+        _worker_state[key] = make()
+    return _worker_state[key]
+
+
+def free_worker_state() -> None:
+    """Drop what an earlier operator has kept in this Python worker."""
+    _worker_state.clear()
+
+
 def with_running_total(df: DataFrame, weight: Column, order_col: str, name: str,
                        groups: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the sum of ``weight`` over all earlier rows of its group.

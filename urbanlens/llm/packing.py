@@ -14,7 +14,6 @@ the same for any corpus.  Everything per document happens in Spark.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,13 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from urbanlens.llm.common import identified_texts, stored, with_running_total
+from urbanlens.llm.common import identified_texts, in_slices, stored, with_running_total, worker_state
 
 # Encoded words kept by a task for reuse; beyond it the store starts afresh, which costs time only.
 CACHED_WORDS = 1_200_000
 LONGEST_CACHED = 40
-# Documents whose ids a task holds before passing them on.
-ROWS_AT_ONCE = 1000
 ITERATIONS = 400
 
 
@@ -85,12 +82,6 @@ class WordCodes(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
-def _codes(path: str) -> WordCodes:
-    """The codes known to a Python worker, which serves many tasks one after another."""
-    return WordCodes(path)
-
-
 def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, end_id: int,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, ids (little-endian unsigned 32-bit token ids, ``end_id`` last) and n_tokens."""
@@ -99,12 +90,11 @@ def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_file: str, en
     texts = identified_texts(documents, id_col, text_col)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, end = _codes(SparkFiles.get(name)), np.uint32(end_id).tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[at:at + ROWS_AT_ONCE]
-                ids = [codes.encode(text) + end for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
+        path = SparkFiles.get(name)
+        codes, end = worker_state((WordCodes, path), lambda: WordCodes(path)), np.uint32(end_id).tobytes()
+        for batch in in_slices(batches):
+            ids = [codes.encode(text) + end for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
 
     return texts.mapInPandas(encode, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, n_tokens long")
 

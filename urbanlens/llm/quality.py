@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import stored
+from urbanlens.llm.common import free_worker_state, in_slices, stored
 from urbanlens.llm.logistic import Logistic, fit_logistic
 
 SYMBOLS = re.compile(r"[^\w\s.,;:'\"()-]")
@@ -63,7 +63,8 @@ def with_views(documents: DataFrame) -> DataFrame:
                              F.col("source").cast("string").alias("source"))
 
     def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        free_worker_state()
+        for batch in in_slices(batches):
             rows = zip(batch["text"], batch["lang"], batch["source"])
             both = [(text_view(t), page_view(t, lang, source)) for t, lang, source in rows]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "wording": [b[0] for b in both], "page": [b[1] for b in both]})

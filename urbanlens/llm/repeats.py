@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from urbanlens.llm.common import identified_texts, stored
+from urbanlens.llm.common import identified_texts, in_slices, stored, worker_state
 
 # Bytes hashed at once; the low bits of a trigger's rank hold its place among them.
 BLOCK = 1 << 20
@@ -60,9 +60,10 @@ class RollingHash:
     """64-bit hashes of any stretches of a block, after one pass over it."""
 
     letters = np.random.default_rng(7).integers(0, WRAP - 1, 256, dtype=np.uint64)
-    up, down = _powers(BASE, BLOCK + 1), _powers(pow(BASE, -1, WRAP), BLOCK + 1)
 
     def __init__(self, data: np.ndarray):
+        self.up, self.down = worker_state((RollingHash, BLOCK), lambda: (
+            _powers(BASE, BLOCK + 1), _powers(pow(BASE, -1, WRAP), BLOCK + 1)))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.letters[data] * self.down[:len(data)], out=self.sums[1:])
 
@@ -126,7 +127,7 @@ def _blocks(ids: list, texts: list[bytes], length: int) -> Iterator[tuple[list,
 def parse(texts: DataFrame, length: int) -> DataFrame:
     """The parse: doc_id, at (byte offset), windows, trigger, phrase."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for owners, offsets, parts in _blocks(list(batch["doc_id"]), [t.encode() for t in batch["text"]], length):
                 sizes = np.array([len(p) for p in parts])
                 text, at, windows, trigger, phrase = parse_block(
@@ -236,7 +237,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 200,
     per_text = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 data, kept, at, removed, runs = text.encode(), [], 0, 0, 0

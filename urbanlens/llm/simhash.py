@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import identified_texts, stored
+from urbanlens.llm.common import free_worker_state, identified_texts, in_slices, stored
 
 SEED = 42
 # The driver's view of the trie: counts for prefixes of this many bits.
@@ -55,7 +55,8 @@ def with_fingerprints(documents: DataFrame, shingle: int, id_col: str = "doc_id"
     texts = identified_texts(documents, id_col, text_col)
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        free_worker_state()
+        for batch in in_slices(batches):
             marks = np.array([fingerprint(text, shingle) for text in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": marks.view(np.int64)})
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import identified_texts, stored
+from urbanlens.llm.common import identified_texts, in_slices, stored
 from urbanlens.llm.logistic import Logistic, fit_logistic
 
 # Letters and digits that pass for Latin letters: each character of the first line reads as the one below it.
@@ -133,7 +133,7 @@ def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame, most_row
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pd.DataFrame([(*model.features(text, automaton), toxic) for text, toxic in zip(batch["text"], batch["toxic"])])
 
     rows = np.array(sample.mapInPandas(measure, "total double, density double, toxic int").collect(), float).reshape(-1, 3)
@@ -161,7 +161,7 @@ def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", te
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()
-        for batch in batches:
+        for batch in in_slices(batches):
             features = np.array([model.features(text, automaton) for text in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.calibration(features)})
 
