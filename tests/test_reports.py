@@ -6,6 +6,7 @@ import tempfile
 from urbanlens.plans import reports as R
 from urbanlens.plans import distributions as D
 from urbanlens.plans import studies as S
+from urbanlens.sources.writers import read_details, write_report
 
 
 def read_lines(path):
@@ -32,10 +33,28 @@ def test_distribution_report_is_ordered_tab_text(spark, small_dir):
     assert [line.split(": ")[0] for line in summary][:2] == ["min_num_complaints", "quartile_1_num_complaints"]
 
 
-def test_key_labels_and_dedupe_outputs(spark, small_dir):
+def test_profile_of_all_columns_is_written_and_reads_back(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="reports-")
+    R.write_profile(spark, small_dir, out)
+    rows = D.read_requests(spark, small_dir)
+    profile = spark.read.parquet(f"{out}/column_profile")
+    assert {r[0] for r in profile.groupBy("column_name").sum("n").select("sum(n)").distinct().collect()} == {rows.count()}
+    details = read_details(spark, f"{out}/column_details")
+    assert {r[0] for r in details.select("column_name").distinct().collect()} == set(rows.columns)
+    counts = [line.split("\t") for line in read_lines(f"{out}/column_label_counts")]
+    marginals = [line.split("\t") for line in read_lines(f"{out}/column_label_marginals")]
+    keys = profile.where("column_name = 'unique_key'").count()  # each distinct key counts once
+    assert sum(int(c[-1]) for c in counts if c[0] == "unique_key") == keys
+    assert sum(int(m[-1]) for m in marginals if m[0] == "unique_key") == 3 * keys
+
+
+def test_deduplicated_requests_are_written(spark, small_dir):
     out = tempfile.mkdtemp(prefix="reports-")
-    R.write_key_labels(spark, small_dir, out)
     R.write_deduplicated_requests(spark, small_dir, out)
-    assert spark.read.text(f"{out}/unique_key_details").count() > 0
     assert spark.read.parquet(f"{out}/requests_deduplicated").count() <= D.read_requests(spark, small_dir).count()
-    assert len(read_lines(f"{out}/unique_key_summary")) >= 1
+
+
+def test_keys_that_differ_in_outer_spaces_stay_apart(spark):
+    out = tempfile.mkdtemp(prefix="reports-")
+    write_report(spark.createDataFrame([("Noise ", 1), ("Noise", 2), (" Noise", 3)], "k string, n int"), out, single_file=True)
+    assert sorted(read_lines(out)) == sorted([" Noise\t3", "Noise \t1", "Noise\t2"])

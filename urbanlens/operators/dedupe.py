@@ -25,10 +25,14 @@ def key_versions(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 
     Nulls count as blank.  The first aggregation groups identical rows (so
     exact copies of a hot row collapse map-side); the second counts them
-    per key.
+    per key.  Rows are told apart by a digest of their fields, each preceded
+    by its length so that no two rows read alike, and only keys and digests
+    are shuffled.
     """
-    filled = rows.select(*[blank_if_null(c).alias(c) for c in fields])
-    distinct_rows = filled.groupBy(*fields).agg(F.count(F.lit(1)).alias("_copies"))
+    filled = [blank_if_null(c) for c in fields]
+    text = F.concat(*[part for f in filled for part in (F.length(f).cast("string"), F.lit(":"), f)])
+    digests = rows.select(blank_if_null(key).alias(key), F.sha2(text, 256).alias("_row"))
+    distinct_rows = digests.groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("versions"))

@@ -25,16 +25,22 @@ FIVE_NUMBER_NAMES = (
 )
 
 
-def pearson_expr(x: str, y: str) -> Column:
-    """Pearson's r; null for a constant side or fewer than two pairs.
+def _varies(x: str, y: str) -> Column:
+    """Does ``x`` take more than one value over the pairs without nulls?
 
-    Spark's ``corr`` raises a division by zero under ANSI mode for a
-    constant column; the ``regr_*`` sums give null instead.
+    Sums of squares cannot tell: merging those of several partitions leaves a
+    tiny non-zero variance even for a constant.
     """
+    paired = F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(x))
+    return F.min(paired) < F.max(paired)
+
+
+def pearson_expr(x: str, y: str) -> Column:
+    """Pearson's r; null for a constant side or fewer than two pairs."""
     sxy = F.regr_sxy(F.col(y), F.col(x))
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when(_varies(x, y) & _varies(y, x), F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
 def five_number_exprs(col: str) -> list[Column]:
@@ -83,10 +89,14 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Least-squares line y = intercept + slope * x, and the number of rows used."""
+    """Least-squares line y = intercept + slope * x, and the number of rows used.
+
+    Slope and intercept are null when ``x`` is constant.
+    """
+    pair = F.col(y).cast("double"), F.col(x).cast("double")
     return df.agg(
-        F.regr_slope(F.col(y).cast("double"), F.col(x).cast("double")).alias("slope"),
-        F.regr_intercept(F.col(y).cast("double"), F.col(x).cast("double")).alias("intercept"),
+        F.when(_varies(x, y), F.regr_slope(*pair)).alias("slope"),
+        F.when(_varies(x, y), F.regr_intercept(*pair)).alias("intercept"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -176,6 +176,16 @@ def value_counts(requests: DataFrame, column: str) -> DataFrame:
     return order_by_measure(counts, "n", ["value"], ascending=True)
 
 
+def value_counts_by_name(requests: DataFrame, *columns: str) -> DataFrame:
+    """Rows per stripped value of each named request column, or of all of them; rarest first per column."""
+    unknown = set(columns) - set(REQUEST_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown request columns: {', '.join(sorted(unknown))}")
+    names = list(dict.fromkeys(columns)) or list(REQUEST_COLUMNS)
+    cells = requests.select(*[strip(c).alias(c) for c in names]).unpivot([], names, "column_name", "value")
+    return count_by(cells, ["column_name", "value"]).orderBy("column_name", "n", "value")
+
+
 def distinct_counts_approx(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct stripped values of every column, in one pass.
 
@@ -337,6 +347,16 @@ def column_value_counts(spark: SparkSession, data_dir: str, column: str = "compl
     return value_counts(read_requests(spark, data_dir), column)
 
 
+def column_value_counts_by_name(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return value_counts_by_name(read_requests(spark, data_dir), *columns)
+
+
+def closing_days_by_agency_closed_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days to close per agency; requests without a closing time in range are left out."""
+    means = mean_closing_days(read_requests(spark, data_dir), "agency", missing=None)
+    return means.where(F.col("mean_days").isNotNull())
+
+
 def column_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_counts_approx(read_requests(spark, data_dir))
 

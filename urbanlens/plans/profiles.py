@@ -169,6 +169,10 @@ DATE_ORDER = {
 }
 
 
+# The resolution date lies between the created date and the due and closed dates.
+RESOLVED_BEFORE_CLOSING = {"resolution_action_date": (("created_date",), ("due_date", "closed_date"))}
+
+
 def _date_order_flags(requests: DataFrame, order: dict | None = None) -> dict[str, Column]:
     """Per row: is each dated column in order against the dates of the same request?
 
@@ -179,6 +183,8 @@ def _date_order_flags(requests: DataFrame, order: dict | None = None) -> dict[st
     rules = DATE_ORDER if order is None else order
     secs = {c: wallclock_seconds(strip(c)) for c in
             {c for col, (lo, hi) in rules.items() for c in (col, *lo, *hi)}}
+    if order is not None:  # a peer without a date imposes nothing
+        secs = {c: F.when(strip(c) != NO_DATE, seconds) for c, seconds in secs.items()}
     def bound(peers, pick):
         cols = [secs[p] for p in peers]
         return cols[0] if len(cols) == 1 else pick(*cols)
@@ -300,6 +306,12 @@ def profile_due_and_resolution(requests: DataFrame, order: dict | None = None) -
     return label_dates(value_table(requests, cols, order, aggregate=False), cols)
 
 
+def profile_resolution_before_closing(requests: DataFrame) -> DataFrame:
+    """resolution_action_date: VALID between the created date and the due and closed dates."""
+    column = ("resolution_action_date",)
+    return label_dates(value_table(requests, column, RESOLVED_BEFORE_CLOSING, aggregate=False), column)
+
+
 # ---------------------------------------------------------------- keys ---
 
 def key_label_exprs() -> LabelExprs:
@@ -359,7 +371,7 @@ GEO_COLUMNS = ("latitude", "longitude", "location")
 
 
 def _without_commas() -> Column:
-    return F.regexp_replace(F.col("v"), ",", "")
+    return strip(F.regexp_replace(F.col("v"), ",", ""))
 
 
 def state_plane_label_exprs() -> LabelExprs:
@@ -469,15 +481,13 @@ def _by_family(families, pick) -> Column:
 
 def _label_values(requests: DataFrame, columns: list[str], families, text_rules,
                   value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """Labels of the distinct values of ``columns``, each by its column's family.
-
-    The substring search takes its probes from a value table of only the
-    searched columns, so no other column is read twice.
-    """
-    values = value_table(requests, columns)
-    searched = [r.column for r in text_rules if r.contains_list and r.column in columns]
-    probe_values = value_table(requests, searched) if searched and len(searched) < len(columns) else None
-    marked = mark_known_zips(mark_text(values, text_rules, value_list_entries(value_lists), probe_values), zip_codes)
+    """Labels of the distinct values of ``columns``, each by its column's family."""
+    rules = tuple(r for r in text_rules if r.column in columns)
+    marked = mark_text(value_table(requests, columns), rules, value_list_entries(value_lists))
+    if set(columns) & set(ZIP_COLUMNS):
+        marked = mark_known_zips(marked, zip_codes)
+    else:
+        marked = marked.withColumn("zip_found", F.lit(False))
     typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(F.col("v"))
     labelled = (marked.withColumn("base_type", base_type(typed_value))
                 .withColumn("validity", _by_family(families, lambda e: e.validity))
@@ -490,32 +500,41 @@ def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFram
                 text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> DataFrame:
     """Every column's labels (the full table profile), each value shuffled once.
 
-    Three plans over disjoint columns, each reading only its columns:
+    Plans over disjoint columns, each reading only its own:
 
     * date columns are labelled per cell (their labels depend on the other
       dates of the request) and then counted per label row;
     * columns whose reported value is rewritten (white space collapsed) are
       counted per value, labelled, and counted again per reported value;
-    * every other column is counted per value and labelled; its rows are
-      already one per (column, value).
+    * all others are counted per value and labelled, apart by the lookup that
+      they need: substring search, value list, ZIP table or none.  So a value
+      enters only the joins of its own column, never as a null key.
 
-    The dictionary and ZIP lookups are left joins on keys computed per row
-    (null for columns without a lookup); only the substring search reads its
-    columns a second time.  ``text_rules`` replaces the built-in rules of the
-    text columns; columns no family covers are left out.
+    ``text_rules`` replaces the built-in rules of the text columns; columns no
+    family covers are left out.
     """
     families = _families(text_rules)
     covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in families)]
     dates = [c for c in covered if c in DATE_SEMANTICS]
     rewritten = [r.column for r in text_rules if r.collapse_reported and r.column in covered]
-    others = [c for c in covered if c not in dates and c not in rewritten]
+    searched = {r.column for r in text_rules if r.contains_list}
+    listed = {r.column for r in text_rules if r.value_list}
+
+    def lookup(column: str) -> str:
+        return ("search" if column in searched else "list" if column in listed
+                else "zip" if column in ZIP_COLUMNS else "none")
+
+    others: dict[str, list[str]] = {}
+    for c in covered:
+        if c not in dates and c not in rewritten:
+            others.setdefault(lookup(c), []).append(c)
     parts = []
     if dates:
         parts.append(_merge_counts(_labelled(value_table(requests, dates, aggregate=False), dates, date_label_exprs())))
     if rewritten:
         parts.append(_merge_counts(_label_values(requests, rewritten, families, text_rules, value_lists, zip_codes)))
-    if others:
-        parts.append(_label_values(requests, others, families, text_rules, value_lists, zip_codes))
+    for columns in others.values():
+        parts.append(_label_values(requests, columns, families, text_rules, value_lists, zip_codes))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -613,6 +632,16 @@ def profile_school_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns(_req(spark, data_dir), (SCHOOL_CITY_RULE,), _lists(spark, data_dir))
 
 
+def profile_resolution_date_against_closing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_resolution_before_closing(_req(spark, data_dir))
+
+
+def full_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of every value of all 52 columns, with the number of rows that hold it."""
+    return profile_all(_req(spark, data_dir), _lists(spark, data_dir), tables.read_zip_codes_raw(spark, data_dir)
+                       ).select(*LABEL_COLUMNS)
+
+
 def profile_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per (column, base type, semantic type, validity) over every column."""
     return label_summary(profile_all(_req(spark, data_dir), _lists(spark, data_dir),

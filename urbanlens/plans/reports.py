@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanlens.operators.validate import label_summary
+from urbanlens.operators.validate import label_marginals, label_summary
 from urbanlens.plans import distributions as D
 from urbanlens.plans import ingest as I
 from urbanlens.plans import profiles as P
@@ -66,7 +66,10 @@ REPORTS: dict[str, Report] = {
     "closing_days_by_type": Report(D.closing_days_by_type),
     "closing_days_by_city": Report(D.closing_days_by_city),
     "closing_days_by_borough": Report(D.closing_days_by_borough),
+    "closing_days_by_agency_closed_only": Report(D.closing_days_by_agency_closed_only),
     "daily_zip_hotspots": Report(D.daily_zip_hotspots),
+    "column_value_counts": Report(D.column_value_counts),
+    "column_value_counts_by_name": Report(D.column_value_counts_by_name),
     "heating_vs_temperature": Report(S.heating_vs_temperature, sep=COMMA),
     "heating_vs_temperature_summary": Report(S.heating_vs_temperature_summary, kind="summary"),
     "vehicle_noise_vs_collisions_by_zip": Report(S.vehicle_noise_vs_collisions_by_zip, sep=COMMA),
@@ -95,7 +98,8 @@ REPORTS: dict[str, Report] = {
 }
 
 # Reports whose size grows with the data are written in parallel, not as one file.
-PARALLEL = {"requests_by_type_city", "merge_request_extracts", "upsert_request_state"}
+PARALLEL = {"requests_by_type_city", "column_value_counts", "column_value_counts_by_name",
+            "vehicle_noise_vs_collisions_by_zip", "merge_request_extracts", "upsert_request_state"}
 
 
 def write_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> str:
@@ -111,12 +115,21 @@ def write_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> st
     return path
 
 
-def write_key_labels(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The per-key labels as detail lines and their joint label counts."""
-    labels = P.profile_unique_key(spark, data_dir)
-    write_details(labels.drop("n"), f"{out_dir.rstrip('/')}/unique_key_details")
-    write_report(label_summary(labels).orderBy("base_type", "semantic_type", "validity"),
-                 f"{out_dir.rstrip('/')}/unique_key_summary", single_file=True)
+def write_profile(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The profile of all request columns: value labels, joint label counts, and counts per single label.
+
+    In the counts each distinct ``unique_key`` counts once, so that repeated
+    keys do not hide how many keys are good.
+    """
+    out = out_dir.rstrip("/")
+    P.full_column_profile(spark, data_dir).write.mode("overwrite").parquet(f"{out}/column_profile")
+    labels = spark.read.parquet(f"{out}/column_profile")
+    write_details(labels, f"{out}/column_details")
+    counted = labels.withColumn("n", F.when(F.col("column_name") == "unique_key", F.lit(1)).otherwise(F.col("n")))
+    write_report(label_summary(counted).orderBy("column_name", "base_type", "semantic_type", "validity"),
+                 f"{out}/column_label_counts", single_file=True)
+    write_report(label_marginals(counted).orderBy("column_name", "dimension", "label"),
+                 f"{out}/column_label_marginals", single_file=True)
 
 
 def write_deduplicated_requests(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -139,7 +152,7 @@ def main(argv: Sequence[str]) -> None:
     for path in write_reports(spark, data_dir, out_dir, names):
         print(path)
     if not names:
-        write_key_labels(spark, data_dir, out_dir)
+        write_profile(spark, data_dir, out_dir)
         write_deduplicated_requests(spark, data_dir, out_dir)
 
 

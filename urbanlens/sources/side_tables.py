@@ -36,6 +36,17 @@ def value_list_entries(value_lists: DataFrame) -> DataFrame:
             .distinct())
 
 
+def read_value_list_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Value lists kept as text files ``<list_name>.txt``, one raw entry per line: list_name, entry."""
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
+    return spark.read.text(path).select(F.url_decode(name).alias("list_name"), F.col("value").alias("entry"))
+
+
+def read_zip_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Known ZIP codes from CSV lines of ZIP and area, without a header: zip, area."""
+    return csv_fields(spark.read.text(path), "value", ("zip", "area"))
+
+
 def known_zips(zip_codes: DataFrame) -> DataFrame:
     """Distinct ZIP values as stored; the area column is ignored."""
     return zip_codes.select("zip").where(F.col("zip").isNotNull()).distinct()

@@ -27,6 +27,7 @@ def write_report(df: DataFrame, path: str, sep: str = "\t", single_file: bool =
      .option("sep", sep).option("header", str(header).lower())
      .option("quoteAll", "false").option("escape", '"')
      .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
