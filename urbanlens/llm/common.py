@@ -29,9 +29,16 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
     It cuts lineage: a lost executor costs a re-read, not a recomputation, and
     several later steps can read the rows without computing them again.
+    Python steps in it get small batches, which bounds what their workers hold.
     """
     folder = new_run_folder(spark, purpose)
-    df.write.parquet(folder)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, str(ROWS_AT_ONCE))
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(rows, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
