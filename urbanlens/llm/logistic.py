@@ -25,7 +25,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0,
 
     Without rows, or with one label only, the model gives that label's smoothed share.
     """
-    features = np.asarray(features, float).reshape(len(labels), -1)
+    features = np.asarray(features, float)
     width = features.shape[1]
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     start = np.zeros(width + 1)

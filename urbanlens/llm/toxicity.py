@@ -98,7 +98,7 @@ def _beginnings(text: str) -> set[str]:
 
 
 def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame, most_rows: int = 20_000,
-          support: float = 0.02, odds: float = 50.0) -> ToxicityModel:
+          support: float = 0.02, odds: float = 8.0) -> ToxicityModel:
     """Fit lexicon and calibration on up to ``most_rows`` labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; rows with null are left out).  A
