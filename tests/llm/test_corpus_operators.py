@@ -80,11 +80,35 @@ def test_trie_join_equals_all_pairs():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 60, dtype=np.uint64)
     marks = np.unique(np.concatenate([base ^ np.uint64(1 << k) ^ np.uint64(1 << (k * 7 % 64)) for k in range(12)] + [base]))
-    found = {(a, b) for x, y in simhash.subtrie_links(marks, marks, 0, 2) for a, b in zip(x.tolist(), y.tolist())}
+    found = {(a, b) for x, y in simhash.node_links(marks, 0, 2) for a, b in zip(x.tolist(), y.tolist())}
     assert found == {(i, j) for i in range(len(marks)) for j in range(i + 1, len(marks))
                      if (int(marks[i]) ^ int(marks[j])).bit_count() <= 2}
 
 
+@pytest.mark.parametrize("crowded", [2_000, 20])
+def test_simhash_links_connect_all_near_marks(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)  # 20: nodes are cut further
+    rng = random.Random(5)
+    centres = [rng.getrandbits(64) for _ in range(40)] + [0, 2**64 - 1]
+    marks = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for c in centres for _ in range(30)}
+    marks = sorted(marks)
+    near = [(i, j) for i in range(len(marks)) for j in range(i) if (marks[i] ^ marks[j]).bit_count() <= 2]
+    signed = np.array(marks, np.uint64).view(np.int64).tolist()
+    place = {m: i for i, m in enumerate(signed)}
+    table = spark.createDataFrame([(m,) for m in signed], "fingerprint long")
+    got = [(place[r["a"]], place[r["b"]]) for r in simhash.near_links(spark, table, 2).collect()]
+    assert all((marks[i] ^ marks[j]).bit_count() <= 2 for i, j in got)
+
+    def groups(links):
+        root = list(range(len(marks)))
+        for i, j in links:
+            a, b = root[i], root[j]
+            root = [min(a, b) if r in (a, b) else r for r in root]
+        return root
+
+    assert groups(got) == groups(near)
+
+
 @pytest.mark.parametrize("entries_per_task", [20_000, 2])
 def test_repeats_equal_brute_force(spark, texts, entries_per_task):
     data = [(t or "").encode()[:3000] for t in texts]

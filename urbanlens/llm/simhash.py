@@ -5,30 +5,36 @@ walked down together, adding up the bits in which their paths differ, and a
 pair of nodes is given up as soon as that exceeds the error budget, so no
 fingerprint is compared outside its neighbourhood.
 
-The walk starts on the driver over the top of the trie, of which it knows
-only counts per short prefix, and ends there at nodes small enough for one
-task.  Each surviving pair of such nodes is one group of work: a task goes on
-down both subtries with numpy.  Its links are thinned to a spanning forest,
-and connected components are then found by rounds of star contraction.
+To deal the walk out to tasks, the bits are cut into one block more than the
+budget: two fingerprints within the budget agree in at least one whole block.
+One trie is built per block, with that block's bits first, and each of its
+nodes below the block is joined with itself only.  Every fingerprint thus
+travels a fixed number of times, however many there are.  A node that holds
+very many fingerprints is cut by further blocks in the same way.  The links
+are thinned to a spanning forest, and connected components are then found by
+rounds of star contraction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.llm.common import free_worker_state, identified_texts, in_slices, stored
 
 SEED = 42
-# The driver's view of the trie: counts for prefixes of this many bits.
-TOP_BITS = 14
-# Fingerprints of one subtrie given to a task, where TOP_BITS allow it.
-SUBTRIE = 20_000
+# Fingerprints given to a task, on average.
+TASK_ROWS = 5_000
+# A node with more fingerprints than this is cut further.
+CROWDED = 2_000
+# Free bits below which a node is never cut: they bound what it can hold.
+FEW_BITS = 20
 # Node pairs walked at once in a task; bounds its memory.
 FRONTIER = 200_000
 # Shingles whose bits are counted at once.
@@ -63,39 +69,12 @@ def with_fingerprints(documents: DataFrame, shingle: int, id_col: str = "doc_id"
     return texts.mapInPandas(mark, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint long")
 
 
-def top_pairs(counts: np.ndarray, budget: int, most: int) -> list[tuple[int, int, int, int]]:
-    """Walk node pairs from the root while a node holds over ``most`` fingerprints.
-
-    ``counts`` has the fingerprints per prefix of the top bits.  Returns the
-    surviving pairs as (depth, first prefix, second prefix, differing bits).
-    """
-    bits = int(len(counts)).bit_length() - 1
-    levels = [counts]
-    for _ in range(bits):
-        levels.append(levels[-1].reshape(-1, 2).sum(axis=1))
-    levels.reverse()  # by depth
-    done, open_pairs = [], [(0, 0, 0, 0)]
-    while open_pairs:
-        depth, a, b, differing = open_pairs.pop()
-        if not levels[depth][a] or not levels[depth][b]:
-            continue
-        if depth == bits or max(levels[depth][a], levels[depth][b]) <= most:
-            done.append((depth, a, b, differing))
-            continue
-        for x, y in ((0, 0), (1, 1), (0, 1)) if a == b else ((0, 0), (1, 1), (0, 1), (1, 0)):
-            if differing + (x != y) <= budget:
-                open_pairs.append((depth + 1, 2 * a + x, 2 * b + y, differing + (x != y)))
-    return done
-
-
-def subtrie_links(left: np.ndarray, right: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of fingerprints within ``budget`` bits; sorted inputs that share their first ``depth`` bits each.
-
-    Pass the same array twice for the pairs inside one node.
-    """
-    same = left is right
-    start = np.array([[0, len(left), 0, len(right), 0 if same else int((int(left[0]) ^ int(right[0])) >> (64 - depth)).bit_count()]]
-                     if len(left) and len(right) else np.zeros((0, 5)), np.int64)
+def node_links(marks: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of distinct sorted fingerprints that share their first ``depth`` bits and differ in at most ``budget``."""
+    nodes = marks >> np.uint64(64 - depth) if depth else np.zeros(len(marks), np.uint64)
+    first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])) if len(marks) else np.zeros(0, int)
+    last = np.append(first[1:], len(marks))
+    start = np.stack([first, last, first, last, np.zeros(len(first), int)], axis=1)[last - first > 1]
     stack = [(depth, start)]
     while stack:
         depth, pairs = stack.pop()
@@ -112,9 +91,7 @@ def subtrie_links(left: np.ndarray, right: np.ndarray, depth: int, budget: int)
             owner = np.repeat(np.arange(len(leaves)), sizes)
             k = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             a, b = leaves[owner, 0] + k // wide[owner], leaves[owner, 2] + k % wide[owner]
-            near = np.bitwise_count(left[a] ^ right[b]) <= budget
-            if same:
-                near &= a < b
+            near = (np.bitwise_count(marks[a] ^ marks[b]) <= budget) & (a < b)
             if near.any():
                 yield a[near], b[near]
         pairs = pairs[~small]
@@ -122,15 +99,15 @@ def subtrie_links(left: np.ndarray, right: np.ndarray, depth: int, budget: int)
             continue
         bit = np.uint64(63 - depth)
         cuts = []
-        for marks, lo, hi in ((left, pairs[:, 0], pairs[:, 1]), (right, pairs[:, 2], pairs[:, 3])):
+        for lo, hi in ((pairs[:, 0], pairs[:, 1]), (pairs[:, 2], pairs[:, 3])):
             # The first member of the node whose next bit is set.
             prefix = (marks[lo] >> bit >> np.uint64(1) << np.uint64(1) | np.uint64(1)) << bit
             cuts.append(np.clip(np.searchsorted(marks, prefix), lo, hi))
         (a0, a2, b0, b2, differing), (a1, b1) = pairs.T, cuts
-        inside = same & (a0 == b0)
+        # A node joined with itself meets its two halves once.
         children = [np.stack(x, axis=1) for x in (
             (a0, a1, b0, b1, differing), (a1, a2, b1, b2, differing), (a0, a1, b1, b2, differing + 1),
-            np.where(inside, 0, (a1, a2, b0, b1, differing + 1)))]
+            np.where(a0 == b0, 0, (a1, a2, b0, b1, differing + 1)))]
         children = np.concatenate(children)
         keep = (children[:, 4] <= budget) & (children[:, 1] > children[:, 0]) & (children[:, 3] > children[:, 2])
         stack.append((depth + 1, children[keep]))
@@ -155,44 +132,51 @@ def spanning_links(size: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) ->
     return kept
 
 
+def turned_bits(mark: Column, fixed: int, by: int) -> Column:
+    """``mark`` with the bits after its first ``fixed`` ones rotated left by ``by``."""
+    free = 64 - fixed
+    low = F.lit((1 << free) - 1 if fixed else -1)
+    tail = mark.bitwiseAND(low)
+    return (mark.bitwiseAND(F.bitwise_not(low)).bitwiseOR(F.shiftleft(tail, by).bitwiseAND(low))
+            .bitwiseOR(F.shiftrightunsigned(tail, free - by) if by else F.lit(0).cast("long")))
+
+
 def near_links(spark: SparkSession, marks: DataFrame, budget: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all within ``budget`` bits of each other.
 
     ``marks`` has one row per distinct ``fingerprint``.
     """
-    prefix = F.shiftrightunsigned("fingerprint", 64 - TOP_BITS).cast("int")
-    held = marks.groupBy(prefix.alias("p")).count().collect()  # at most 2^TOP_BITS rows
-    counts = np.zeros(1 << TOP_BITS, np.int64)
-    for p, n in held:
-        counts[p] = n
-    tasks, needed = [], {}
-    for task, (depth, a, b, _) in enumerate(top_pairs(counts, budget, SUBTRIE)):
-        tasks.append((task, depth))
-        needed.setdefault((depth, a), []).append((task, 0))
-        if a != b:
-            needed.setdefault((depth, b), []).append((task, 1))
-    # Every short prefix lies below one node of the top walk's leaves per depth it appears at.
-    parts = [(p, task, depth, side) for (depth, node), users in needed.items() for task, side in users
-             for p in range(node << (TOP_BITS - depth), (node + 1) << (TOP_BITS - depth)) if counts[p]]
-    plan = spark.createDataFrame(pd.DataFrame(parts, columns=["p", "task", "depth", "side"], dtype=np.int32)
-                                 if parts else [], "p int, task int, depth int, side int")
-    dealt = marks.withColumn("p", prefix).join(plan, "p").select("task", "depth", "side", "fingerprint")
+    tasks = 1 + marks.count() // TASK_ROWS
+    rows = marks.select("fingerprint", F.col("fingerprint").alias("turned"), F.lit(0).alias("trie"))
+    fixed, dealt = 0, []
+    while True:
+        width = (64 - fixed) // (budget + 1)
+        ways = [F.struct((F.col("trie") * (budget + 1) + k).alias("trie"), turned_bits(F.col("turned"), fixed, k * width).alias("turned"))
+                for k in range(budget + 1)]
+        fixed += width
+        rows = (rows.select("fingerprint", F.explode(F.array(*ways)).alias("way")).select("fingerprint", "way.*")
+                .withColumn("node", F.shiftrightunsigned("turned", 64 - fixed) if fixed else F.lit(0).cast("long")))
+        crowded = None
+        if width and 64 - fixed > FEW_BITS:
+            crowded = stored(spark, rows.groupBy("trie", "node").count().where(F.col("count") > CROWDED).select("trie", "node"),
+                             "crowded-nodes")
+        done = crowded is None or crowded.isEmpty()
+        calm = rows if done else rows.join(crowded, ["trie", "node"], "left_anti")
+        dealt.append(calm.select(F.lit(fixed).alias("depth"), "trie", F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"),
+                                 "fingerprint", "turned"))
+        if done:
+            break
+        rows = stored(spark, rows.join(crowded, ["trie", "node"], "left_semi").select("fingerprint", "turned", "trie"), "crowded")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        marks = group["fingerprint"].to_numpy().view(np.uint64)
-        side = group["side"].to_numpy()
-        left, right = np.sort(marks[side == 0]), np.sort(marks[side == 1])
-        depth = int(group["depth"].iloc[0])
-        if len(right):
-            both = np.concatenate([left, right])
-            found = ((a, b + len(left)) for a, b in subtrie_links(left, right, depth, budget))
-        else:
-            both, found = left, subtrie_links(left, left, depth, budget)
-        pairs = np.array(spanning_links(len(both), found), np.int64).reshape(-1, 2)
-        ends = both.view(np.int64)[pairs]
+        turned = group["turned"].to_numpy().view(np.uint64)
+        order = np.argsort(turned)
+        found = node_links(turned[order], int(group["depth"].iloc[0]), budget)
+        pairs = np.array(spanning_links(len(order), found), np.int64).reshape(-1, 2)
+        ends = group["fingerprint"].to_numpy()[order][pairs]
         return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return dealt.groupBy("task").applyInPandas(link, "a long, b long")
+    return reduce(DataFrame.union, dealt).groupBy("depth", "trie", "task").applyInPandas(link, "a long, b long")
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
