@@ -192,6 +192,29 @@ def test_held_out_accuracy(spark, data_root):
     assert ((found["score"] >= 0.7) == (found["toxic"] == 1)).mean() > 0.97
 
 
+def prose_rows(n, seed):
+    """Made-up texts of over 200 bytes without a shared passage."""
+    rng = random.Random(seed)
+    return [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(60)) for _ in range(n)]
+
+
+def through_stages(spark, rows, odd_dir, monkeypatch):
+    """The documents left before packing and the packed pieces; no document is too bad."""
+    monkeypatch.setattr(corpus_pipeline, "LEAST_QUALITY", 0.0)
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x", 1) for i, t in rows], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd_dir)
+    return docs.collect(), corpus_pipeline.pack_sequences(spark, docs, odd_dir).toPandas()
+
+
+def test_repeated_rows_leave_one_whole_text(spark, odd_dir, monkeypatch):
+    texts = prose_rows(4, 8)
+    rows = [*enumerate(texts), (2, texts[2]), (2, texts[2]), (1, texts[3])]
+    kept, pieces = through_stages(spark, rows, odd_dir, monkeypatch)
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == list(enumerate(texts))
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+
+
 def test_every_stage_takes_empty_and_odd_tables(spark, texts, odd_dir):
     for docs in (documents(spark, []), documents(spark, texts)):
         for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -42,6 +42,30 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def identifies_rows(documents: DataFrame, id_col: str = "doc_id") -> bool:
+    """Whether every row has an id of its own: none is null and none occurs twice."""
+    return documents.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty()
+
+
+def numbered_rows(spark: SparkSession, documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``documents`` with a number ``_row`` that differs in every row and grows with the id, null ids first.
+
+    The rows are stored, so that all later steps see the same numbers.
+    """
+    spread = documents.withColumn("_row", F.monotonically_increasing_id()).orderBy(id_col, "_row")  # many rows may share an id
+    return stored(spark, spread.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def with_row_key(spark: SparkSession, documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``documents`` with a column ``_row`` that is never null and differs in every row.
+
+    It is the id where that identifies the rows, and else a number in the order of the ids.
+    """
+    if identifies_rows(documents, id_col):
+        return documents.withColumn("_row", F.col(id_col))
+    return numbered_rows(spark, documents, id_col)
+
+
 def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Incoming batches in pieces of at most ``ROWS_AT_ONCE`` rows."""
     for batch in batches:
