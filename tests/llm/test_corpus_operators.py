@@ -147,6 +147,23 @@ def test_shards_are_even_and_flow_moves_least(spark, texts):
     assert (got["text_crc32"] == [zlib.crc32((texts[i % len(texts)] or "").encode()) for i in got["doc_id"]]).all()
 
 
+def test_affected_shards_are_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "new_run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    texts = ["x" * 99] * 60 + ["y" * 99] * 20 + ["z" * 99] * 40 + [None]
+    old = [0] * 60 + [1] * 20 + [2] * 40 + [2]
+    rows = [(None if i % 50 == 3 else i, t, str(o)) for i, (t, o) in enumerate(zip(texts, old))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = sharding.move_documents(spark, docs, F.col("source").cast("int"), 3).toPandas()
+    files = spark.read.parquet(str(tmp_path / "rewritten-shards")).toPandas()
+    moved = got[got["shard"] != got["old_shard"]]
+    changed = set(moved["shard"]) | set(moved["old_shard"])
+    assert {0, 1} <= changed and set(files["shard"]) == changed
+    here = got[got["shard"].isin(changed)]
+    assert sorted(zip(files["shard"], files["slot"], files["text"].map(lambda t: zlib.crc32((t or "").encode())))) == sorted(
+        zip(here["shard"], here["slot"], here["text_crc32"]))
+    assert len(got) == len(rows) and got["size"].sum() == 120 * 100 + 1
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)).tolist()

@@ -78,9 +78,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that lie sharded by source, moved as little as possible into shards of nearly equal bytes."""
+    """Documents that lie sharded by source, moved as little as possible into shards of nearly equal bytes.
+
+    Shards that gain or lose documents are written anew, and their rows describe what the new files hold.
+    """
     by_source = F.pmod(F.crc32(F.col("source").cast("binary")), F.lit(SHARDS))
-    placed = sharding.reshard(spark, read_table(spark, data_dir, "documents"), by_source, SHARDS)
+    placed = sharding.move_documents(spark, read_table(spark, data_dir, "documents"), by_source, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

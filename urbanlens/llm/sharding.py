@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import stored, with_running_total
+from urbanlens.llm.common import stored, with_row_key, with_running_total
+from urbanlens.session import new_run_folder
 
 # Rounds of transfers: later ones move ever smaller documents to even out what is left.
 ROUNDS = 4
@@ -109,12 +110,37 @@ def reshard(spark: SparkSession, documents: DataFrame, old_shard: Column, shards
 
 
 def rewrite_shards(documents: DataFrame, assigned: DataFrame, folder: str, id_col: str = "doc_id") -> list[int]:
-    """Write the shards that gain or lose documents under ``folder``; returns their numbers.
+    """Write the shards that gain or lose documents under ``folder``, with each document's slot; returns their numbers.
 
     All other shards keep the files that they have.
     """
     changed = [r[0] for r in assigned.where("shard <> old_shard").select(
         F.explode(F.array("shard", "old_shard"))).distinct().collect()]  # at most one row per shard
-    target = assigned.where(F.col("shard").isin(changed)).select(F.col("doc_id").alias(id_col), "shard")
+    target = assigned.where(F.col("shard").isin(changed)).select(F.col("doc_id").alias(id_col), "slot", "shard")
     documents.join(target, id_col).write.partitionBy("shard").parquet(folder)
     return sorted(changed)
+
+
+def move_documents(spark: SparkSession, documents: DataFrame, old_shard: Column, shards: int = 16,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Re-shard ``documents`` and rewrite the affected shards; returns all documents as they then lie.
+
+    Columns are those of ``reshard``.  Documents of rewritten shards are read
+    from their new files, under the shared folder, and all others from their
+    old place.  Rows with a null id or one that occurs twice are moved like
+    all others.
+    """
+    rows = with_row_key(spark, documents, id_col)
+    assigned = stored(spark, reshard(spark, rows, old_shard, shards, "_row", text_col), "assigned-shards")
+    folder = new_run_folder(spark, "rewritten-shards")
+    changed = rewrite_shards(rows, assigned, folder, "_row")
+    places = assigned.select(F.col("doc_id").alias("_row"), "slot", "shard")
+    untouched = places.where(~F.col("shard").isin(changed))
+    lying = rows.join(untouched, "_row")
+    if changed:
+        rewritten = spark.read.schema(lying.schema).parquet(folder)
+        lying = rewritten if untouched.isEmpty() else rewritten.unionByName(lying)
+    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    return lying.select(F.col(id_col).alias("doc_id"), (F.octet_length(data) + 1).cast("long").alias("size"),
+                        F.crc32(data).alias("text_crc32"), F.coalesce(old_shard, F.lit(0)).cast("int").alias("old_shard"),
+                        "shard", "slot")
