@@ -232,6 +232,15 @@ def test_repeated_rows_leave_one_whole_text(spark, odd_dir, monkeypatch):
     assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
 
 
+def test_null_ids_are_kept_and_packed(spark, odd_dir, monkeypatch):
+    texts = prose_rows(4, 9)
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (None, texts[2]), (8, texts[3])]
+    kept, pieces = through_stages(spark, rows, odd_dir, monkeypatch)
+    assert {r["text"]: r["doc_id"] for r in kept} == dict(zip(texts, (None, None, 7, 8))) and len(kept) == 4
+    codes = packing.WordCodes(tokenizer("word_bpe_49k.json"))
+    assert pieces["length"].sum() == sum(len(codes.encode(t)) // 4 + 1 for t in texts)
+
+
 def test_every_stage_takes_empty_and_odd_tables(spark, texts, odd_dir):
     for docs in (documents(spark, []), documents(spark, texts)):
         for _, stage in corpus_pipeline.STAGES[:-1]:

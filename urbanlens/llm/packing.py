@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from urbanlens.llm.common import identified_texts, in_slices, stored, with_running_total, worker_state
+from urbanlens.llm.common import (identified_texts, identifies_rows, in_slices, numbered_rows, stored, with_running_total,
+                                  worker_state)
 
 # Encoded words kept by a task for reuse; beyond it the store starts afresh, which costs time only.
 CACHED_WORDS = 1_200_000
@@ -209,10 +210,16 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer_file: str, end_id:
     Columns: doc_id, start (tokens of the document before the piece), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id, offset.
     Every token lies in exactly one piece.  Null and empty texts consist of
-    ``end_id`` alone.  Ids must be unique.  Columns besides id and text are
-    not read.
+    ``end_id`` alone.  Rows with a null id or one that occurs twice are packed
+    like all others; their pieces carry that id.  Columns besides id and text
+    are not read.
     """
-    coded = stored(spark, tokenized(spark, documents, tokenizer_file, end_id, id_col, text_col), "token-ids")
+    texts = identified_texts(documents, id_col, text_col)
+    if not identifies_rows(texts):
+        rows = numbered_rows(spark, texts)
+        pieces = pack(spark, rows.drop("doc_id"), tokenizer_file, end_id, window, "_row")
+        return pieces.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row").select(*pieces.columns)
+    coded = stored(spark, tokenized(spark, texts, tokenizer_file, end_id), "token-ids")
     pieces = lay_out(spark, coded.select("doc_id", "n_tokens"), window)
     return pieces.join(coded, "doc_id").select(
         "doc_id", "start", "length",
