@@ -164,6 +164,25 @@ def test_affected_shards_are_rewritten(spark, tmp_path, monkeypatch):
     assert len(got) == len(rows) and got["size"].sum() == 120 * 100 + 1
 
 
+@pytest.mark.parametrize("probes", [240, 1])
+def test_neighbour_queries_come_in_bounded_blocks(spark, monkeypatch, probes):
+    search = neighbours.nearest_of
+
+    def bounded(query_ids, *others):
+        if len(query_ids) > 60:
+            raise ValueError("too many queries at once")
+        return search(query_ids, *others)
+
+    monkeypatch.setattr(neighbours, "QUERIES", 30, raising=False)
+    monkeypatch.setattr(neighbours, "nearest_of", bounded)
+    x = np.random.default_rng(6).normal(size=(200, 4))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    # With one probe of narrow slots, queries find too little and are compared with all vectors.
+    got = neighbours.nearest_vectors(spark, table, F.lit(True), k=3, tables=1, projections=1,
+                                      width=1.0 if probes > 1 else 1e-5, probes=probes).toPandas()
+    assert len(got) == 600 and got.groupby("query_id")["vec_id"].nunique().eq(3).all()
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)).tolist()

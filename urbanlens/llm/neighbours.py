@@ -9,7 +9,8 @@ to the bucket.  Inside a bucket exact distances decide, and the best of all
 visited buckets are merged.
 
 A bucket may hold a third of all vectors: large buckets are split into slices
-that are searched apart, each giving its own nearest.
+that are searched apart, each giving its own nearest.  Most queries may visit
+such a bucket, so they are split into blocks in the same way.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from urbanlens.llm.common import stored
 
 # Vectors of one bucket that a task compares with the bucket's queries.
 SLICE = 20_000
+# Queries that a task compares with a slice, on average at most.
+QUERIES = 20_000
 # Distances computed at once; bounds a task's memory.
 CELLS = 2_000_000
 # A bucket's neighbours in a table, considered for probing: slots this far away per projection.
@@ -93,8 +96,17 @@ def nearest_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vect
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def _search(vectors: DataFrame, queries: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The nearest of each query among the vectors that share its ``keys``."""
+def _search(vectors: DataFrame, queries: DataFrame, keys: list[str], k: int, n_queries: int) -> DataFrame:
+    """The nearest of each query among the vectors that share its ``keys``.
+
+    ``n_queries`` is the number of different queries.  They are dealt into
+    blocks, each of which meets all vectors, so no task holds most of them.
+    """
+    blocks = 1 + n_queries // QUERIES
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    vectors = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    keys = [*keys, "block"]
+
     def compare(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(vectors):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -153,14 +165,16 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query, k: int =
              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
              .join(queries.withColumnRenamed("vec_id", "query_id"), "query_id"))
     sliced = placed.join(held, ["table", "bucket"]).withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices").cast("int"))
-    found = stored(spark, _best(_search(sliced, asked, ["table", "bucket", "slice"], k), k), "neighbours")
+    found = stored(spark, _best(_search(sliced, asked, ["table", "bucket", "slice"], k, queries.count()), k), "neighbours")
 
     total = rows.count()
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1))
     short = stored(spark, queries.withColumnRenamed("vec_id", "query_id").join(enough, "query_id", "left_anti"), "open-queries")
-    if not short.isEmpty():
+    n_short = short.count()
+    if n_short:
         slices = 1 + total // SLICE
         everywhere = short.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         whole = rows.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
-        found = found.join(short, "query_id", "left_anti").unionByName(_best(_search(whole, everywhere, ["slice"], k), k))
+        found = found.join(short, "query_id", "left_anti").unionByName(_best(
+            _search(whole, everywhere, ["slice"], k, n_short), k))
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
