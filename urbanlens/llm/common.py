@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,13 @@ def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at:at + ROWS_AT_ONCE]
 
 
+def record_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Incoming Arrow batches in pieces of at most ``ROWS_AT_ONCE`` rows; ids keep their exact values beside nulls."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def worker_state(key: tuple, make: Callable[[], Any]) -> Any:
     """What ``make`` returns, kept in this Python worker for its next tasks.
 

@@ -7,16 +7,20 @@ Tokenizer files are looked up in the folder named by the environment variable
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm import (byte_pairs, exact_dedup, neighbours, packing, quality, repeats, sharding, simhash, toxicity,
-                           url_rules)
+from urbanlens.llm import (byte_pairs, exact_dedup, fill_middle, manifest, neighbours, packing, quality, repeats, sharding,
+                           simhash, token_counts, toxicity, url_rules)
 from urbanlens.sources.tables import read_table
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZER = "piece_bpe_32k.model"
+# Documents with more tokens do not fit a model's context.
+CONTEXT = 4096
 # The token after each document, and the tokens of a training sequence.
 END_ID = 1
 WINDOW = 2048
@@ -102,3 +106,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it is too long for a model's context."""
+    counts = token_counts.prefix_counts(spark, read_table(spark, data_dir, "documents"), tokenizer_file(COUNTED_TOKENIZER))
+    total = token_counts.tokens_of("counts")
+    return counts.select("doc_id", "n_bytes", total.alias("n_tokens"), (total > CONTEXT).alias("over_limit"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against the manifest of all of them.
+
+    To show that changes are noticed, the copy that is checked has a fifth of
+    the texts in lower case.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(altered, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    return manifest.verify(spark, documents.select("source", "doc_id", manifest.record_digest(*fields, "text").alias("leaf"),
+                                                   manifest.record_digest(*fields, text).alias("current")))
+
+
+def fill_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document becomes a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = fill_middle.fill_middle(read_table(spark, data_dir, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"))
