@@ -64,6 +64,20 @@ def created_seconds(created: str | Column) -> Column:
     return wallclock_seconds(col_of(created))
 
 
+def valid_seconds(text: str | Column, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
+    """Wall-clock seconds of the stripped text when it is a 12-hour time of a year in range, else null."""
+    seconds = wallclock_seconds(strip(text))
+    return F.when(F.year(seconds_to_date(seconds)).between(first_year, last_year), seconds)
+
+
+def closed_seconds(closed: str | Column) -> Column:
+    """When a request was closed, in wall-clock seconds; null while it is open.
+
+    Only full 22-character times of a year in range count as closed.
+    """
+    return F.when(_is_22(strip(closed)), valid_seconds(closed))
+
+
 def weekday_index(seconds: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return (F.weekday(seconds_to_date(seconds)) + F.lit(1)).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.functions.text import blank_if_null, strip
@@ -20,18 +20,24 @@ REPEAT = "repeat"
 CONFLICT = "conflict"
 
 
+def row_digest(fields: Sequence[str]) -> Column:
+    """A digest that is equal for rows with equal fields only; null counts as blank.
+
+    Each field is preceded by its length, so that no two rows read alike.
+    """
+    filled = [blank_if_null(c) for c in fields]
+    return F.sha2(F.concat(*[part for f in filled for part in (F.length(f).cast("string"), F.lit(":"), f)]), 256)
+
+
 def key_versions(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Per raw key: copies (rows), versions (distinct full rows) and their kind.
 
     Nulls count as blank.  The first aggregation groups identical rows (so
     exact copies of a hot row collapse map-side); the second counts them
-    per key.  Rows are told apart by a digest of their fields, each preceded
-    by its length so that no two rows read alike, and only keys and digests
-    are shuffled.
+    per key.  Rows are told apart by a digest of their fields, and only keys
+    and digests are shuffled.
     """
-    filled = [blank_if_null(c) for c in fields]
-    text = F.concat(*[part for f in filled for part in (F.length(f).cast("string"), F.lit(":"), f)])
-    digests = rows.select(blank_if_null(key).alias(key), F.sha2(text, 256).alias("_row"))
+    digests = rows.select(blank_if_null(key).alias(key), row_digest(fields).alias("_row"))
     distinct_rows = digests.groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("copies"),

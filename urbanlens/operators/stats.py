@@ -84,6 +84,22 @@ def flag_outliers(df: DataFrame, col: str, baseline: DataFrame, k: float = 1.5,
     return df.withColumn(name, status)
 
 
+def quantile_with_zeros(positive: Column, size: int, q: float) -> Column:
+    """Exact interpolated quantile of ``size`` numbers, of which ``positive`` holds the non-zero ones in ascending order.
+
+    None may be negative; the zeros need not be written out.
+    """
+    at = q * (size - 1)
+    low = int(at)
+    zeros = F.lit(size) - F.size(positive)
+
+    def number(place: int) -> Column:
+        # get() is null before the start of the array, where the zeros stand.
+        return F.coalesce(F.get(positive, F.lit(place) - zeros), F.lit(0)).cast("double")
+
+    return number(low) + (at - low) * (number(min(low + 1, size - 1)) - number(low))
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.agg(pearson_expr(x, y).alias("correlation"))
 

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in the package: adaptive execution re-plans
 # joins and partition counts from runtime sizes and splits skewed partitions.
@@ -57,3 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder under the shared root that no other call uses; Spark creates it on writing."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps see the same rows and never redo them."""
+    folder = new_run_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
