@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from urbanlens.plans import distributions, ingest, profiles, side_data, studies
+from urbanlens.plans import (cleaning, distributions, forecast, history, ingest, places, profiles, repairs, side_data,
+                             studies, trends)
 from urbanlens.schema import REQUEST_COLUMNS
 
-PLAN_MODULES = (distributions, studies, profiles, side_data, ingest)
+PLAN_MODULES = (distributions, studies, profiles, side_data, ingest, repairs, places, history, trends, forecast, cleaning)
 TABLES = ("service_requests", "request_extract_lines", "collisions", "value_lists", "zip_codes",
           "weather_daily", "borough_rent")
 

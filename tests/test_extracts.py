@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.helpers import request_rows
 from urbanlens.schema import REQUEST_COLUMNS
 from urbanlens.sources.extracts import merge_extracts, parse_request_line, request_fields
-from urbanlens.sources.writers import format_summary, read_details, read_requests_csv, write_details, write_report
+from urbanlens.sources.extracts import read_requests_csv
+from urbanlens.sources.writers import format_summary, read_details, write_details, write_report
 
 HEADER = ",".join(REQUEST_COLUMNS)
 

@@ -37,9 +37,14 @@ def value_list_entries(value_lists: DataFrame) -> DataFrame:
 
 
 def read_value_list_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Value lists kept as text files ``<list_name>.txt``, one raw entry per line: list_name, entry."""
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
-    return spark.read.text(path).select(F.url_decode(name).alias("list_name"), F.col("value").alias("entry"))
+    """Value lists kept as text files, one raw entry per line: list_name, entry.
+
+    A list is named by its file ``<list_name>.txt`` or its folder ``list_name=<list_name>``.
+    """
+    lines = spark.read.text(path)
+    file_name = F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1))
+    name = F.col("list_name").cast("string") if "list_name" in lines.columns else file_name
+    return lines.select(name.alias("list_name"), F.col("value").alias("entry"))
 
 
 def read_zip_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,6 +57,15 @@ def known_zips(zip_codes: DataFrame) -> DataFrame:
     return zip_codes.select("zip").where(F.col("zip").isNotNull()).distinct()
 
 
+def lookup_table(value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """All allowed values in one table: distinct (list_name, entry), with the known ZIP codes as list ``zip``.
+
+    Entries stay as they are; empty ones are left out.
+    """
+    zips = zip_codes.select(F.lit("zip").alias("list_name"), F.col("zip").alias("entry"))
+    return value_list_entries(value_lists.select("list_name", "entry").unionByName(zips))
+
+
 def parse_weather(weather: DataFrame) -> DataFrame:
     """(day, temperature) per readable weather row.
 

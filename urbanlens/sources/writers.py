@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.functions.text import WHITESPACE_CLASS
-
 _DETAIL_LABELS = ("base_type", "semantic_type", "validity")
 
 
@@ -68,17 +66,3 @@ def read_details(spark: SparkSession, path: str) -> DataFrame:
         parts.getItem(1).alias("semantic_type"),
         parts.getItem(2).alias("validity"),
     )
-
-
-def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan headerless 52-field request CSV text; an empty field reads as ``''``.
-
-    Quoted commas and doubled quotes are handled by the CSV reader; short
-    rows keep nulls in their missing trailing fields.
-    """
-    from urbanlens.schema import REQUEST_COLUMNS
-    from urbanlens.sources.extracts import parse_request_line, request_fields
-    lines = spark.read.text(path)
-    not_blank = F.regexp_replace(F.col("value"), WHITESPACE_CLASS, "") != ""
-    parsed = lines.where(not_blank).select(*parse_request_line(F.col("value")))
-    return parsed.select(*request_fields()).select(*REQUEST_COLUMNS)
