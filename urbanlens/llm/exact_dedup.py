@@ -38,6 +38,10 @@ def fold_into_state(spark: SparkSession, landing: str, schema, state: str, files
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Many small stores need no disk space set aside in advance.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # Stores of an ended stream are closed at the next maintenance; until then each holds some megabytes.
+    session.conf.set("spark.sql.streaming.stateStore.maintenanceInterval", "3s")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "100")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = session.readStream.schema(schema)
     if files_per_batch:
