@@ -94,8 +94,9 @@ def worker_state(key: tuple, make: Callable[[], Any]) -> Any:
 
 
 def free_worker_state() -> None:
-    """Drop what an earlier operator has kept in this Python worker."""
+    """Drop what an earlier operator has kept in this Python worker, and give unused memory back."""
     _worker_state.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def with_running_total(df: DataFrame, weight: Column, order_col: str, name: str,

@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from urbanlens.llm.common import (identified_texts, identifies_rows, in_slices, numbered_rows, stored, with_running_total,
                                   worker_state)
 
-# Encoded words kept by a task for reuse; beyond it the store starts afresh, which costs time only.
-CACHED_WORDS = 1_200_000
+# Encoded words kept by a worker for reuse, in two generations: words not met again during one of them are forgotten.
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 40
 ITERATIONS = 400
 
@@ -52,6 +52,7 @@ class WordCodes(dict):
 
     def __init__(self, path: str):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.merges = self.tokenizer.model.tokenize
@@ -66,14 +67,17 @@ class WordCodes(dict):
 
     def __missing__(self, word: str) -> bytes:
         # Some capitals have a small form of letter and accent; those take the whole way.
-        if word[-1] in ".," and word[:-1].lower().isalpha():
+        if word in self.older:
+            code = self.older[word]
+        elif word[-1] in ".," and word[:-1].lower().isalpha():
             code = self[word[:-1]] + self[word[-1]]
         elif self.direct and max(word) < "\u0250" and word.lower().isalpha():
             code = self._merged(word)
         else:
             code = self._whole(word)
         if len(word) <= LONGEST_CACHED:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= CACHED_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
                 self[""] = b""
             self[word] = code
