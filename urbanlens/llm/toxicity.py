@@ -98,12 +98,14 @@ def _beginnings(text: str) -> set[str]:
 
 
 def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame, most_rows: int = 20_000,
-          support: float = 0.02, odds: float = 8.0) -> ToxicityModel:
+          least_documents: int = 5, odds: float = 8.0, sure_odds: float = 4.0) -> ToxicityModel:
     """Fit lexicon and calibration on up to ``most_rows`` labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; rows with null are left out).  A
-    word beginning needs ``support`` of the toxic documents and must be
-    ``odds`` times as frequent there as elsewhere.  Equal texts count once.
+    word beginning enters the lexicon by the evidence for it, however rare it
+    is: it needs ``least_documents`` toxic documents, and must be ``odds``
+    times as frequent there as elsewhere, and ``sure_odds`` times even two
+    standard errors below what was counted.  Equal texts count once.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
@@ -126,7 +128,9 @@ def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame, most_row
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word-beginnings")
     n_clean, n_toxic = (counts.where("word = ''").select("clean", "toxic").first() or (0, 0))
     ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("clean") + 0.5) / (n_clean + 1))
-    telling = counts.where((F.col("word") != "") & (F.col("toxic") >= max(5, support * n_toxic)) & (ratio >= odds))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) - 1 / (n_toxic + 1) + 1 / (F.col("clean") + 0.5) - 1 / (n_clean + 1))
+    evident = (ratio >= odds) & (F.log(ratio) - 2 * error >= np.log(sure_odds))
+    telling = counts.where((F.col("word") != "") & (F.col("toxic") >= least_documents) & evident)
     # A toxic document in the sample can support only so many words, so this is bounded by most_rows too.
     found = {r["word"]: (r["toxic"], float(np.log(r["ratio"]))) for r in telling.withColumn("ratio", ratio).collect()}
     model = ToxicityModel(_widest(found))
