@@ -274,3 +274,32 @@ def test_every_stage_takes_empty_and_odd_tables(spark, texts, odd_dir):
     assert neighbours.nearest_vectors(spark, vectors, F.lit(True)).count() == 0
     assert toxicity.score(documents(spark, texts), toxicity.learn(spark, empty, spark.createDataFrame(
         [], "doc_id long, toxic int"))).count() == len(texts)
+
+
+def test_rare_but_clear_insult_is_learned(spark):
+    # Made-up words: one common insult, and one that only 25 of 1,500 toxic documents hold.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(300)]
+
+    def prose(*more):
+        return " ".join(rng.choices(words, k=20) + list(more))
+
+    texts = [(prose("zorgwit" if i >= 25 else "quuxhead"), 1) for i in range(1500)] + [(prose(), 0) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, t, toxic) for i, (t, toxic) in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.learn(spark, docs, docs.select("doc_id", "toxic"))
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(docs, model).collect()}
+    assert min(found[i] for i in range(1500)) > 0.7 > 0.3 > max(found[i] for i in range(1500, 4500))
+
+
+def test_shards_come_close_to_largest_first_placement(spark):
+    rng = random.Random(2)
+    sizes = [int(rng.paretovariate(1.2) * 200) for _ in range(200)]
+    docs = spark.createDataFrame([(i, "x" * (n - 1)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    got = sharding.reshard(spark, docs, F.col("doc_id").cast("int") % 3, 8).toPandas()
+    placed = [0] * 8
+    for n in sorted(sizes, reverse=True):
+        placed[placed.index(min(placed))] += n
+    held, mean = got.groupby("shard")["size"].sum().reindex(range(8), fill_value=0), sum(sizes) / 8
+    assert max(held) <= max(placed) + 0.05 * mean
+    old = got.groupby("old_shard")["size"].sum()
+    assert got.loc[got["shard"] != got["old_shard"], "size"].sum() <= 1.15 * (old - mean).clip(lower=0).sum()

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from urbanlens.llm.common import stored, with_row_key, with_running_total
 from urbanlens.session import new_run_folder
 
-# Rounds of transfers: later ones move ever smaller documents to even out what is left.
-ROUNDS = 4
+# Rounds of bulk transfers: later ones move ever smaller documents to even out what is left.
+ROUNDS = 2
+# Shards count as even when none is off by more than this part of a shard.
+TOLERANCE = 0.001
 
 
 def least_moves(held: Sequence[int], capacity: Sequence[int], cost=lambda old, new: 0 if old == new else 1) -> list[tuple[int, int, int]]:
@@ -66,18 +68,16 @@ def balanced_moves(spark: SparkSession, sizes: DataFrame, shards: int) -> DataFr
     Each round solves the flow for the present sizes and moves documents whose
     place in their shard's running size falls into a transfer.  A document at
     the edge of a transfer leaves an error of up to half its size, so the next
-    round evens that out with documents that are small against it.
+    round evens that out with documents that are small against it.  What is
+    then left is closed by single documents of fitting size, until shards are
+    even or no move brings them closer.
     """
     placed = stored(spark, sizes.withColumn("shard", F.col("old_shard")), "shards")
     limit = None
     for _ in range(ROUNDS):
-        held = [0] * shards
-        for shard, total in placed.groupBy("shard").agg(F.sum("size")).collect():  # one row per shard
-            held[shard] = total
-        share, extra = divmod(sum(held), shards)
-        transfers = [t for t in least_moves(held, [share + (k < extra) for k in range(shards)]) if t[0] != t[1]]
+        transfers, share = missing_moves(placed, shards)
         if not transfers:
-            break
+            return placed
         movable = placed if limit is None else placed.where(F.col("size") <= limit)
         running = with_running_total(movable, F.col("size"), "doc_id", "_before", ("shard",))
         middle = F.col("_before") + F.col("size") / 2
@@ -89,9 +89,44 @@ def balanced_moves(spark: SparkSession, sizes: DataFrame, shards: int) -> DataFr
             reached[old] += amount
         after = running.withColumn("shard", moved).select(*placed.columns)
         placed = stored(spark, after if limit is None else after.union(placed.where(F.col("size") > limit)), "shards")
-        limit = max(amount for _, _, amount in transfers) // 8 if limit is None else limit // 8
-        limit = min(limit, max(1, sum(held) // shards // 50))
-    return placed
+        limit = min(max(amount for _, _, amount in transfers) // 8, max(1, share // 50))
+    moved_to: dict = {}
+    while fitting := fitting_documents(placed, moved_to, shards):
+        moved_to |= fitting
+    return with_moves(placed, moved_to) if moved_to else placed
+
+
+def missing_moves(placed: DataFrame, shards: int) -> tuple[list[tuple[int, int, int]], int]:
+    """The least transfers between different shards that even them out, and a shard's fair share of bytes."""
+    held = [0] * shards
+    for shard, total in placed.groupBy("shard").agg(F.sum("size")).collect():  # one row per shard
+        held[shard] = total
+    share, extra = divmod(sum(held), shards)
+    return [t for t in least_moves(held, [share + (k < extra) for k in range(shards)]) if t[0] != t[1]], share
+
+
+def with_moves(placed: DataFrame, moved_to: dict) -> DataFrame:
+    """``placed`` with single documents in other shards; there are some of them per shard at most."""
+    if not moved_to:
+        return placed
+    moves = placed.sparkSession.createDataFrame(list(moved_to.items()), f"doc_id {dict(placed.dtypes)['doc_id']}, _to int")
+    return placed.join(F.broadcast(moves), "doc_id", "left").withColumn("shard", F.coalesce("_to", "shard")).drop("_to")
+
+
+def fitting_documents(placed: DataFrame, moved_to: dict, shards: int) -> dict:
+    """For each transfer still missing, the document whose size fits it best, if moving it helps: its new shard by id."""
+    now = with_moves(placed, moved_to)
+    transfers, share = missing_moves(now, shards)
+    if not transfers or max(amount for _, _, amount in transfers) <= TOLERANCE * share:
+        return {}
+    wanted = F.broadcast(placed.sparkSession.createDataFrame(transfers, "shard int, _new int, _amount long"))
+    error = F.abs(F.col("size") - F.col("_amount"))
+    best = (now.join(wanted, "shard").where(error < F.col("_amount")).groupBy("shard", "_new")
+            .agg(F.min(F.struct(error.alias("error"), "doc_id")).alias("best")).select("_new", "best.*"))
+    found: dict = {}
+    for new, _, doc_id in sorted(best.collect(), key=lambda r: r["error"]):  # at most one row per transfer
+        found.setdefault(doc_id, new)
+    return found
 
 
 def reshard(spark: SparkSession, documents: DataFrame, old_shard: Column, shards: int = 16,
