@@ -102,3 +102,4 @@ def test_request_files_with_line_breaks_in_fields(spark, tmp_path):
     got = [tuple(r) for r in read_requests_csv(spark, str(tmp_path)).collect()]
     want = [tuple(row) for row in rows] + [("short", "two\nlines", *[None] * 50), ("x",) * 52]
     assert sorted(got, key=str) == sorted(want, key=str)
+    assert read_requests_csv(spark, str(tmp_path)).count() == len(want)
