@@ -303,3 +303,27 @@ def test_shards_come_close_to_largest_first_placement(spark):
     assert max(held) <= max(placed) + 0.05 * mean
     old = got.groupby("old_shard")["size"].sum()
     assert got.loc[got["shard"] != got["old_shard"], "size"].sum() <= 1.15 * (old - mean).clip(lower=0).sum()
+
+
+@pytest.mark.parametrize("length", [3, 8, 20, 200])
+def test_suffixes_sort_by_their_bytes(length):
+    rng = random.Random(length)
+    unit = bytes(rng.choices(b"ab\0\xff", k=300))
+    entries = [unit, b"", unit[7:290], b"\0" * 450, bytes(rng.choices(b"ab\0\xff", k=500)), unit[:length - 1]]
+    data = b"".join(entries)
+    keys = repeats.suffix_order(np.frombuffer(data, np.uint8), length)[:len(data) - length + 1].tolist()
+    windows = [data[i:i + length] for i in range(len(keys))]
+    order = sorted(range(len(keys)), key=windows.__getitem__)
+    assert all((keys[i] < keys[j]) == (windows[i] < windows[j]) and keys[i] <= keys[j] for i, j in zip(order, order[1:]))
+    starts = collections.Counter(e[i:i + length] for e in entries for i in range(len(e) - length + 1))
+    entry, place = repeats.repeated_windows(entries, length)
+    assert list(zip(entry.tolist(), place.tolist())) == [
+        (k, i) for k, e in enumerate(entries) for i in range(len(e) - length + 1) if starts[e[i:i + length]] > 1]
+
+
+def test_repeats_judge_rows_that_share_an_id_apart(spark):
+    one, two, three = prose_rows(3, 12)
+    rows = [(None, one), (None, one), (2**60 + 1, two), (2**60 + 1, three), (None, None)]
+    got = repeats.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in got) == sorted(
+        [(0, "")] * 3 + [(2**60 + 1, two), (2**60 + 1, three)])
