@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from urbanlens.session import new_run_folder
 
@@ -25,6 +26,18 @@ def identified_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def map_rows(rows: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], fields: str,
+             id_col: str = "doc_id") -> DataFrame:
+    """``rows.mapInPandas`` to the id and ``fields``.
+
+    Whole-number ids travel as text: beside a null, pandas turns them into floats, which round large ones.
+    """
+    kind = rows.schema[id_col].dataType
+    passed = StringType() if isinstance(kind, IntegralType) else kind
+    found = rows.withColumn(id_col, F.col(id_col).cast(passed)).mapInPandas(run, f"{id_col} {passed.simpleString()}, {fields}")
+    return found.withColumn(id_col, F.col(id_col).cast(kind))
+
+
 def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

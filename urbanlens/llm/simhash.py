@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import free_worker_state, identified_texts, in_slices, stored
+from urbanlens.llm.common import free_worker_state, identified_texts, in_slices, map_rows, stored
 
 SEED = 42
 # Fingerprints given to a task, on average.
@@ -66,7 +66,7 @@ def with_fingerprints(documents: DataFrame, shingle: int, id_col: str = "doc_id"
             marks = np.array([fingerprint(text, shingle) for text in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": marks.view(np.int64)})
 
-    return texts.mapInPandas(mark, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint long")
+    return map_rows(texts, mark, "fingerprint long")
 
 
 def node_links(marks: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import identified_texts, in_slices, stored
+from urbanlens.llm.common import identified_texts, in_slices, map_rows, stored
 from urbanlens.llm.logistic import Logistic, fit_logistic
 
 # Letters and digits that pass for Latin letters: each character of the first line reads as the one below it.
@@ -169,4 +169,4 @@ def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", te
             features = np.array([model.features(text, automaton) for text in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.calibration(features)})
 
-    return texts.mapInPandas(run, f"doc_id {dict(texts.dtypes)['doc_id']}, score double")
+    return map_rows(texts, run, "score double")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.llm.common import map_rows
+
 WORD = 64
 # URLs advanced together; bounds a step's memory for very long URLs.
 BLOCK = 4096
@@ -122,5 +124,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
             first = np.where(fits.any(axis=1), fits.argmax(axis=1), len(ranked)) if ranked else np.zeros(len(batch), int)
             yield batch.assign(rule=names[first], verdict=verdicts[first])
 
-    kind = dict(canonical.dtypes)["page_id"]
-    return canonical.mapInPandas(judge, f"page_id {kind}, host string, path string, rule string, verdict string")
+    return map_rows(canonical, judge, "host string, path string, rule string, verdict string", "page_id")
