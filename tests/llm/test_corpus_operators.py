@@ -327,3 +327,26 @@ def test_repeats_judge_rows_that_share_an_id_apart(spark):
     got = repeats.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in got) == sorted(
         [(0, "")] * 3 + [(2**60 + 1, two), (2**60 + 1, three)])
+
+
+def test_large_ids_stay_exact_beside_null(spark):
+    ids = [2**60 + 1, None, 2**60 + 3, None]
+    rows = spark.createDataFrame([(i, f"text {n}", f"http://a.com/{n}") for n, i in enumerate(ids)],
+                                 "doc_id long, text string, url string").coalesce(1)
+    model = toxicity.learn(spark, rows, spark.createDataFrame([], "doc_id long, toxic int"))
+    for found in (byte_pairs.digest_codes(spark, rows, tokenizer("byte_bpe_50k.tiktoken")),
+                  byte_pairs.encode_documents(spark, rows, tokenizer("byte_bpe_50k.tiktoken")),
+                  simhash.with_fingerprints(rows, 3), toxicity.score(rows, model),
+                  url_rules.judge_urls(rows, [("allow", "com/")], id_col="doc_id").withColumnRenamed("page_id", "doc_id")):
+        assert sorted((r["doc_id"] or 0) for r in found.collect()) == [0, 0, 2**60 + 1, 2**60 + 3]
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "CACHED_PIECES", 20)
+    codec = byte_pairs.BytePairCodec.from_file(tokenizer("byte_bpe_50k.tiktoken"))
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(200)]
+    for _ in range(20):
+        text = " ".join(rng.choices(words, k=50))
+        assert codec.decode(codec.encode(text)).decode() == text
+        assert len(codec.cache) + len(codec.older) <= 20

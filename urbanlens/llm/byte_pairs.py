@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import pandas as pd
@@ -20,12 +20,13 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanlens.llm.common import identified_texts, in_slices, worker_state
+from urbanlens.llm.common import identified_texts, in_slices, map_rows, worker_state
 
 # How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces kept by a task for reuse; beyond it the store starts afresh, which costs time only.
-CACHED_PIECES = 2_000_000
+# Encoded pieces kept by a worker for reuse, about 230 bytes each, in two generations: those not met again during one
+# of them are forgotten, which costs time only.
+CACHED_PIECES = 1_000_000
 LONGEST_CACHED = 40
 # Ranks under one bit of the upper bitmap, as a power of two.
 WORD_BITS = 8
@@ -40,6 +41,7 @@ class BytePairCodec:
         self.split = regex.compile(pattern).findall
         self.crowded = regex.compile(r" \s|\s | \Z").search
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.low = [0] * ((max(self.bytes_of) >> WORD_BITS) + 1)  # the lower bitmap; all zero between merges
 
     @classmethod
@@ -55,22 +57,25 @@ class BytePairCodec:
             return (ranks[piece],)
         size = len(piece)
         rank_of, low, in_word = ranks.get, self.low, (1 << WORD_BITS) - 1
-        after = list(range(1, size + 1))  # where the part that starts here ends; 0 once merged away
+        after = list(range(1, size + 1))  # where the part that starts here ends
         before = list(range(-1, size))  # where the part before this one starts
+        waits: list[int | None] = [None] * size  # merge rank of the part that starts here with the next
         buckets: dict[int, list[int]] = {}
         top = 0
-        fresh = [(rank_of(piece[at:at + 2]), at) for at in range(size - 1)]
+        changed: Iterable[int] = range(size - 1)
         while True:
-            for rank, at in fresh:
+            for at in changed:
+                middle = after[at]
+                waits[at] = rank = rank_of(piece[at:after[middle]]) if middle < size else None
                 if rank is None:
                     continue
                 if rank in buckets:
                     heappush(buckets[rank], at)
                 else:
                     buckets[rank] = [at]
-                    low[rank >> WORD_BITS] |= 1 << (rank & in_word)
-                    top |= 1 << (rank >> WORD_BITS)
-            fresh = ()
+                    word = rank >> WORD_BITS
+                    low[word] |= 1 << (rank & in_word)
+                    top |= 1 << word
             if not top:
                 break
             word = (top & -top).bit_length() - 1
@@ -83,16 +88,14 @@ class BytePairCodec:
                 low[word] = bits = bits & (bits - 1)
                 if not bits:
                     top &= top - 1
+            if waits[at] != rank:
+                changed = ()  # stale: a part was merged away or has grown
+                continue
             middle = after[at]
-            if not middle or middle == size:
-                continue  # stale: the part was merged away, or has become the last
-            end = after[middle]
-            if rank_of(piece[at:end]) != rank:
-                continue  # stale: one of the two parts has grown
-            after[at], after[middle], before[end] = end, 0, at
-            left = before[at]
-            fresh = ((rank_of(piece[at:after[end]]) if end < size else None, at),
-                     (rank_of(piece[left:end]) if at else None, left))
+            after[at] = end = after[middle]
+            before[end] = at
+            waits[middle] = None
+            changed = (at, before[at]) if at else (at,)
         ids, at = [], 0
         while at < size:
             ids.append(ranks[piece[at:after[at]]])
@@ -100,10 +103,10 @@ class BytePairCodec:
         return tuple(ids)
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        ids = self.merge(piece.encode())
+        ids = self.older.get(piece) or self.merge(piece.encode())
         if len(piece) <= LONGEST_CACHED:
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
+            if len(self.cache) >= CACHED_PIECES // 2:
+                self.older, self.cache = self.cache, {}
             self.cache[piece] = ids
         return ids
 
@@ -127,9 +130,9 @@ class BytePairCodec:
             first, *others = text.split(" ")
             chunks = [first, *(" " + word for word in others)] if first else [" " + word for word in others]
         ids: list[int] = []
-        known, encode = self.cache.get, self._encode_chunk
+        encode = self._encode_chunk
         for chunk in chunks:
-            ids += known(chunk) or encode(chunk)
+            ids += self.cache.get(chunk) or encode(chunk)
         return ids
 
     def decode(self, ids: list[int]) -> bytes:
@@ -144,9 +147,8 @@ def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str,
     machine and sent to the executors once.
     """
     texts = identified_texts(documents, id_col, text_col)
-    kind = dict(texts.dtypes)["doc_id"]
-    return texts.mapInPandas(_coder(spark, rank_file, pattern, lambda codec, ids: (ids, codec.decode(ids))),
-                             f"doc_id {kind}, ids array<int>, decoded binary")
+    return map_rows(texts, _coder(spark, rank_file, pattern, lambda codec, ids: (ids, codec.decode(ids))),
+                    "ids array<int>, decoded binary")
 
 
 def digest_codes(spark: SparkSession, documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN,
@@ -161,9 +163,8 @@ def digest_codes(spark: SparkSession, documents: DataFrame, rank_file: str, patt
                 hashlib.sha256(codec.decode(ids)).hexdigest())
 
     texts = identified_texts(documents, id_col, text_col)
-    kind = dict(texts.dtypes)["doc_id"]
-    return texts.mapInPandas(_coder(spark, rank_file, pattern, digests),
-                             f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_rows(texts, _coder(spark, rank_file, pattern, digests),
+                    "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _coder(spark: SparkSession, rank_file: str, pattern: str, result):
