@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions.text import blank_if_null, strip
 from urbanlens.operators.dedupe import row_digest
+from urbanlens.operators.key_filter import with_likely_partner
 from urbanlens.operators.neighbour_rows import with_previous
 from urbanlens.plans.ingest import UPDATE_ORDER
 from urbanlens.schema import REQUEST_COLUMNS
 from urbanlens.sources import tables
-from urbanlens.sources.extracts import parse_extract_lines
+from urbanlens.sources.extracts import parse_extract_lines, parse_lines
 
 COMPARED = tuple(c for c in REQUEST_COLUMNS if c != "unique_key")
 
@@ -28,9 +29,11 @@ def field_changes(spark: SparkSession, requests: DataFrame, extract_lines: DataF
     versions = lines.select(*UPDATE_ORDER, strip("unique_key").alias("unique_key"), *filled).where(F.col("unique_key") != "")
 
     # Only requests with a later version have a history, and only those with one content have a first version.
-    stored_rows = (requests.select(strip("unique_key").alias("unique_key"), F.struct(*filled).alias("_row"),
-                                   row_digest(COMPARED).alias("_digest"))
-                   .join(versions.select("unique_key").distinct(), "unique_key", "left_semi"))
+    # Most others are left out before their rows move; the few that stay have no line after them and give no changes.
+    delivered = parse_lines(extract_lines).select(strip("unique_key").alias("unique_key"))
+    stored_rows = with_likely_partner(
+        requests.select(strip("unique_key").alias("unique_key"), *COMPARED).where(F.col("unique_key") != ""), delivered, "unique_key"
+    ).select("unique_key", F.struct(*filled).alias("_row"), row_digest(COMPARED).alias("_digest"))
     first = (stored_rows.groupBy("unique_key")
              .agg(F.min("_digest").alias("_least"), F.max("_digest").alias("_most"), F.any_value("_row").alias("_row"))
              .where(F.col("_least") == F.col("_most")).select("unique_key", "_row.*"))
