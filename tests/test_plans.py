@@ -51,6 +51,12 @@ def test_full_profile_reads_each_column_at_most_twice(spark, small_dir):
     assert {c for c, k in reads.items() if k == 2} <= {"incident_address", "school_address"}
 
 
+def test_full_profile_applies_rules_to_their_own_columns_only(spark, small_dir):
+    text = job("full_column_profile")(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    for semantic in ("STATE_PLANE_CORD", "GEO_CODE", "STATUS", "COMPLAINT_TYPE"):
+        assert text.count(f"THEN {semantic} ") == 1
+
+
 def test_full_profile_equals_family_jobs(spark, odd_dir):
     from tests.helpers import bag
     from urbanlens.plans import profiles as P

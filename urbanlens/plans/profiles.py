full_column_profile: each part of the profile carries only the rules of its own columns

Symptom: Labelling distinct values took a third of the CPU time of full_column_profile.
Evidence: The rules of all 52 columns entered every part of the plan, and the largest generated methods had 35,000 bytes of bytecode, above the 8,000 that the JVM compiles.
Fix: Each part gets the rules of its own columns, and columns judged by patterns, which hold most distinct values, are a part of their own with methods of 5,400 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1042 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6646 -> 3832 s, shuffle 7.00 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.95 GB, longest task 87 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1194 -> 1116 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,6 +12,8 @@ request are labelled per row first and then counted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -459,15 +461,16 @@ ALL_TEXT_RULES = (DICTIONARY_RULES + NAME_RULES + TRANSPORT_RULES + BOROUGH_RULE
                   + ADDRESS_RULES)
 
 
-def _families(text_rules: tuple[TextRule, ...] = ALL_TEXT_RULES) -> list[tuple[tuple[str, ...], LabelExprs]]:
+def _families(text_rules: tuple[TextRule, ...]) -> list[tuple[tuple[str, ...], Callable[[], LabelExprs]]]:
+    """The columns of each label family, with what builds its labels."""
     return [
-        (("unique_key",), key_label_exprs()),
-        (tuple(DATE_SEMANTICS), date_label_exprs()),
-        (tuple(r.column for r in text_rules), text_label_exprs(text_rules)),
-        (ZIP_COLUMNS, zip_label_exprs()),
-        (STATE_PLANE_COLUMNS, state_plane_label_exprs()),
-        (GEO_COLUMNS, geo_label_exprs()),
-        (("school_phone_number",), phone_label_exprs()),
+        (("unique_key",), key_label_exprs),
+        (tuple(DATE_SEMANTICS), date_label_exprs),
+        (tuple(r.column for r in text_rules), lambda: text_label_exprs(text_rules)),
+        (ZIP_COLUMNS, zip_label_exprs),
+        (STATE_PLANE_COLUMNS, state_plane_label_exprs),
+        (GEO_COLUMNS, geo_label_exprs),
+        (("school_phone_number",), phone_label_exprs),
     ]
 
 
@@ -479,17 +482,24 @@ def _by_family(families, pick) -> Column:
     return expr
 
 
-def _label_values(requests: DataFrame, columns: list[str], families, text_rules,
+def _label_values(requests: DataFrame, columns: list[str], text_rules: tuple[TextRule, ...],
                   value_lists: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """Labels of the distinct values of ``columns``, each by its column's family."""
+    """Labels of the distinct values of ``columns``, each by its column's family.
+
+    Only the rules of these columns enter the plan: with those of all 52
+    columns, the generated code is too long for the JVM to compile.
+    """
     rules = tuple(r for r in text_rules if r.column in columns)
+    families = [(cols, labels()) for cols, labels in _families(rules) if set(cols) & set(columns)]
     marked = mark_text(value_table(requests, columns), rules, value_list_entries(value_lists))
     if set(columns) & set(ZIP_COLUMNS):
         marked = mark_known_zips(marked, zip_codes)
     else:
         marked = marked.withColumn("zip_found", F.lit(False))
-    typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(F.col("v"))
-    labelled = (marked.withColumn("base_type", base_type(typed_value))
+    typed_value = F.col("v")
+    if set(columns) & set(STATE_PLANE_COLUMNS):
+        typed_value = F.when(F.col("column_name").isin(*STATE_PLANE_COLUMNS), _without_commas()).otherwise(typed_value)
+    labelled = (marked.withColumn("_typed", typed_value).withColumn("base_type", base_type("_typed"))
                 .withColumn("validity", _by_family(families, lambda e: e.validity))
                 .withColumn("semantic_type", _by_family(families, lambda e: e.semantic))
                 .withColumn("value", _by_family(families, lambda e: e.value)))
@@ -506,23 +516,24 @@ def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFram
       dates of the request) and then counted per label row;
     * columns whose reported value is rewritten (white space collapsed) are
       counted per value, labelled, and counted again per reported value;
-    * all others are counted per value and labelled, apart by the lookup that
-      they need: substring search, value list, ZIP table or none.  So a value
-      enters only the joins of its own column, never as a null key.
+    * all others are counted per value and labelled, apart by what they are
+      compared with: substring search, value list, ZIP table, fixed values or
+      patterns.  So a value enters only the joins of its own column, never as a
+      null key, and the code for each part stays short.
 
     ``text_rules`` replaces the built-in rules of the text columns; columns no
     family covers are left out.
     """
-    families = _families(text_rules)
-    covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in families)]
+    covered = [c for c in REQUEST_COLUMNS if any(c in cols for cols, _ in _families(text_rules))]
     dates = [c for c in covered if c in DATE_SEMANTICS]
     rewritten = [r.column for r in text_rules if r.collapse_reported and r.column in covered]
     searched = {r.column for r in text_rules if r.contains_list}
     listed = {r.column for r in text_rules if r.value_list}
+    texts = {r.column for r in text_rules}
 
     def lookup(column: str) -> str:
         return ("search" if column in searched else "list" if column in listed
-                else "zip" if column in ZIP_COLUMNS else "none")
+                else "zip" if column in ZIP_COLUMNS else "fixed" if column in texts else "pattern")
 
     others: dict[str, list[str]] = {}
     for c in covered:
@@ -532,9 +543,9 @@ def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFram
     if dates:
         parts.append(_merge_counts(_labelled(value_table(requests, dates, aggregate=False), dates, date_label_exprs())))
     if rewritten:
-        parts.append(_merge_counts(_label_values(requests, rewritten, families, text_rules, value_lists, zip_codes)))
+        parts.append(_merge_counts(_label_values(requests, rewritten, text_rules, value_lists, zip_codes)))
     for columns in others.values():
-        parts.append(_label_values(requests, columns, families, text_rules, value_lists, zip_codes))
+        parts.append(_label_values(requests, columns, text_rules, value_lists, zip_codes))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
