@@ -93,6 +93,32 @@ def test_closed_and_resolution_dates(spark):
     assert labels(dr, "01/06/2016 09:00:00 AM", "due_date")[:3] == ("DATETIME", "DUE_DATE", "VALID")
 
 
+def test_odd_dates(spark):
+    names = ("created_date", "closed_date", "due_date", "resolution_action_date")
+    day, padded, none = "01/02/2016 01:00:00 PM", " 1/2/2016  1:00:00\tpm ", "01/01/1900 12:00:00 AM"
+    rows = [(None, None, None, None), (day, None, "", "13/01/2016 01:00:00 PM"), (padded, day, none, padded),
+            (padded, day, none, padded), (none, "01/02/2018 01:00:00 PM", "01/02/2016", "7"),
+            ("02/30/2016 01:00:00 PM", "01/01/2016 01:00:00 PM", day, day)]
+    requests = request_rows(spark, [dict(zip(names, row)) for row in rows])
+    got = {(r["column_name"], r["value"]): (r["base_type"], r["semantic_type"], r["validity"], r["n"])
+           for r in P.label_dates(P.value_table(requests, names, aggregate=False), names).collect()}
+    assert got == {
+        ("created_date", ""): ("TEXT", "TEXT", "NULL", 1), ("created_date", day): ("DATETIME", "CREATED_DATE", "VALID", 1),
+        ("created_date", padded.strip()): ("DATETIME", "CREATED_DATE", "VALID", 2),
+        ("created_date", none): ("DATETIME", "TEXT", "INVALID", 1),
+        ("created_date", "02/30/2016 01:00:00 PM"): ("TEXT", "TEXT", "INVALID", 1),
+        ("closed_date", ""): ("TEXT", "TEXT", "NULL", 2), ("closed_date", day): ("DATETIME", "CLOSED_DATE", "VALID", 2),
+        ("closed_date", "01/02/2018 01:00:00 PM"): ("DATETIME", "TEXT", "INVALID", 1),
+        ("closed_date", "01/01/2016 01:00:00 PM"): ("DATETIME", "TEXT", "INVALID", 1),
+        ("due_date", ""): ("TEXT", "TEXT", "NULL", 2), ("due_date", none): ("DATETIME", "TEXT", "NULL", 2),
+        ("due_date", "01/02/2016"): ("DATE", "TEXT", "INVALID", 1), ("due_date", day): ("DATETIME", "DUE_DATE", "VALID", 1),
+        ("resolution_action_date", ""): ("TEXT", "TEXT", "NULL", 1),
+        ("resolution_action_date", "13/01/2016 01:00:00 PM"): ("TEXT", "TEXT", "INVALID", 1),
+        ("resolution_action_date", padded.strip()): ("DATETIME", "RES_DATE", "VALID", 2),
+        ("resolution_action_date", "7"): ("INT", "TEXT", "INVALID", 1),
+        ("resolution_action_date", day): ("DATETIME", "RES_DATE", "VALID", 1)}
+
+
 def test_dictionary_columns(spark, lists):
     df = request_rows(spark, [{"agency": "dpr", "complaint_type": "unspecified", "street_name": "42"},
                               {"agency": "unspecified", "street_name": "MAIN STREET "},

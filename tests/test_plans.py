@@ -57,6 +57,12 @@ def test_full_profile_applies_rules_to_their_own_columns_only(spark, small_dir):
         assert text.count(f"THEN {semantic} ") == 1
 
 
+def test_closed_date_profile_reads_each_date_once(spark, small_dir):
+    text = job("profile_closed_date")(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for each of the four dates, and once for closed dates that did not read.
+    assert text.count("try_to_timestamp") == 5
+
+
 def test_full_profile_equals_family_jobs(spark, odd_dir):
     from tests.helpers import bag
     from urbanlens.plans import profiles as P

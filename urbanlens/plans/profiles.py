Date profiles: each date of a request is read once

Symptom: After the previous change, labelling the four date columns was the costliest stage of full_column_profile, 27 of about 60 seconds of JVM CPU.
Evidence: The plan read a date text once for its base type, up to twice for its year and again for the order of the dates.
Fix: Each row's dates are read once before the columns are split into cells; a cell carries whether its date reads, is in range and in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1042 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6646 -> 3832 s, shuffle 7.00 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.95 GB, longest task 87 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1194 -> 1116 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,7 +12,7 @@ request are labelled per row first and then counted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,25 +175,28 @@ DATE_ORDER = {
 RESOLVED_BEFORE_CLOSING = {"resolution_action_date": (("created_date",), ("due_date", "closed_date"))}
 
 
-def _date_order_flags(requests: DataFrame, order: dict | None = None) -> dict[str, Column]:
-    """Per row: is each dated column in order against the dates of the same request?
+def _date_flags(columns: Sequence[str], order: dict | None = None) -> dict[str, Column]:
+    """Per row: is each date column in range, and in order against the dates of the same request?
 
-    A column must not precede any of its ``not_before`` peers and must not
-    follow any of its ``not_after`` peers.  Blank or unreadable peers impose
-    nothing; equality passes.
+    Null when the text is no 12-hour time.  Reads the stripped texts and
+    their wall-clock seconds (``_at_`` and the column's name).  A column must
+    not precede any of its ``not_before`` peers and must not follow any of its
+    ``not_after`` peers.  Blank or unreadable peers impose nothing; equality
+    passes.
     """
     rules = DATE_ORDER if order is None else order
-    secs = {c: wallclock_seconds(strip(c)) for c in
-            {c for col, (lo, hi) in rules.items() for c in (col, *lo, *hi)}}
+    secs = {c: F.col(f"_at_{c}") for c in DATE_SEMANTICS}
     if order is not None:  # a peer without a date imposes nothing
-        secs = {c: F.when(strip(c) != NO_DATE, seconds) for c, seconds in secs.items()}
+        secs = {c: F.when(F.col(c) != NO_DATE, seconds) for c, seconds in secs.items()}
+
     def bound(peers, pick):
         cols = [secs[p] for p in peers]
         return cols[0] if len(cols) == 1 else pick(*cols)
 
     flags = {}
-    for col, (not_before, not_after) in rules.items():
-        ok = F.lit(True)
+    for col in columns:
+        not_before, not_after = rules.get(col, ((), ()))
+        ok = _year_in_range(F.col(f"_at_{col}"))
         if not_before:
             ok = ok & F.coalesce(secs[col] >= bound(not_before, F.greatest), F.lit(True))
         if not_after:
@@ -206,15 +209,17 @@ def value_table(requests: DataFrame, columns: tuple[str, ...] | list[str], order
                 aggregate: bool = True) -> DataFrame:
     """(column_name, v, ok, n) for ``columns``, aggregated before the shuffle.
 
-    The date-order flags are computed on the wide row and carried through
-    ``unpivot`` as id columns; each long row keeps the flag of its column.
-    With ``aggregate`` false every cell stays a row with n = 1, for callers
-    that aggregate once after labelling.
+    The date flags are computed on the wide row, where each date is read once,
+    and carried through ``unpivot`` as id columns; each long row keeps the flag
+    of its column.  With ``aggregate`` false every cell stays a row with n = 1,
+    for callers that aggregate once after labelling.
     """
-    flags = {c: e for c, e in _date_order_flags(requests, order).items() if c in columns}
+    flags = _date_flags([c for c in columns if c in DATE_SEMANTICS], order)
     flag_names = {c: f"_ok_{c}" for c in flags}
-    wide = requests.select(*[strip(c).alias(c) for c in columns],
-                           *[e.alias(flag_names[c]) for c, e in flags.items()])
+    texts = dict.fromkeys([*columns, *(DATE_SEMANTICS if flags else ())])
+    read = requests.select(*[strip(c).alias(c) for c in texts],
+                           *[wallclock_seconds(strip(c)).alias(f"_at_{c}") for c in texts if c in DATE_SEMANTICS])
+    wide = read.select(*columns, *[e.alias(flag_names[c]) for c, e in flags.items()])
     if len(columns) == 1:
         c = columns[0]
         long_form = wide.select(F.lit(c).alias("column_name"), F.col(c).alias("v"),
@@ -234,9 +239,10 @@ def _only(values: DataFrame, columns) -> DataFrame:
     return values.where(F.col("column_name").isin(*columns))
 
 
-def _labelled(values: DataFrame, columns, exprs: LabelExprs, typed_value: Column | None = None) -> DataFrame:
+def _labelled(values: DataFrame, columns, exprs: LabelExprs, typed_value: Column | None = None,
+              base: Column | None = None) -> DataFrame:
     typed = typed_value if typed_value is not None else F.col("v")
-    chosen = _only(values, columns).withColumn("base_type", base_type(typed))
+    chosen = _only(values, columns).withColumn("base_type", base_type(typed) if base is None else base)
     return apply_labels(chosen, exprs)
 
 
@@ -264,24 +270,24 @@ def _year_in_range(seconds: Column) -> Column:
 
 
 def date_label_exprs() -> LabelExprs:
-    """Date labels over v, ok and base_type.
+    """Date labels over v, base_type and ok (in range and in order).
 
     created_date: a 12-hour time in 2009-2017 is VALID, blank NULL, all else
     INVALID (the 1900 placeholder too).  The other dates: TEXT is NULL when
     blank, else INVALID; the 1900 placeholder is NULL; other DATETIME is VALID
-    when in 2009-2017 and in order (``ok``); DATE and numbers are INVALID.
+    when in 2009-2017 and in order; DATE and numbers are INVALID.
     Semantic type: the column's date name when DATETIME and VALID, else TEXT.
     """
     v = F.col("v")
     base = F.col("base_type")
-    in_range = _year_in_range(wallclock_seconds(v))
+    ok = F.col("ok")
     name = F.col("column_name")
     validity = (F.when(name == "created_date", F.when(v == "", F.lit(NULL))
-                       .when((base == DATETIME) & in_range, F.lit(VALID)).otherwise(F.lit(INVALID)))
+                       .when((base == DATETIME) & ok, F.lit(VALID)).otherwise(F.lit(INVALID)))
                 .when(base == TEXT, F.when(v == "", F.lit(NULL)).otherwise(F.lit(INVALID)))
                 .when(base != DATETIME, F.lit(INVALID))
                 .when(v == NO_DATE, F.lit(NULL))
-                .when(in_range & F.coalesce(F.col("ok"), F.lit(True)), F.lit(VALID))
+                .when(ok, F.lit(VALID))
                 .otherwise(F.lit(INVALID)))
     semantic_name = F.coalesce(*[F.when(name == c, F.lit(s)) for c, s in DATE_SEMANTICS.items()])
     sem = F.when((base == DATETIME) & (F.col("validity") == VALID), semantic_name).otherwise(F.lit("TEXT"))
@@ -289,7 +295,9 @@ def date_label_exprs() -> LabelExprs:
 
 
 def label_dates(values: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return _merge_counts(_labelled(values, columns, date_label_exprs()))
+    """Labels of date cells; a cell with a flag has been read as a time before."""
+    base = F.when(F.col("ok").isNotNull(), F.lit(DATETIME)).otherwise(base_type("v"))
+    return _merge_counts(_labelled(values, columns, date_label_exprs(), base=base))
 
 
 def profile_created(requests: DataFrame) -> DataFrame:
@@ -541,7 +549,7 @@ def profile_all(requests: DataFrame, value_lists: DataFrame, zip_codes: DataFram
             others.setdefault(lookup(c), []).append(c)
     parts = []
     if dates:
-        parts.append(_merge_counts(_labelled(value_table(requests, dates, aggregate=False), dates, date_label_exprs())))
+        parts.append(label_dates(value_table(requests, dates, aggregate=False), dates))
     if rewritten:
         parts.append(_merge_counts(_label_values(requests, rewritten, text_rules, value_lists, zip_codes)))
     for columns in others.values():
