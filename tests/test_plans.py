@@ -63,6 +63,12 @@ def test_closed_date_profile_reads_each_date_once(spark, small_dir):
     assert text.count("try_to_timestamp") == 5
 
 
+def test_clean_table_shuffles_only_the_columns_it_returns(spark, small_dir):
+    text = job("clean_request_table")(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in text.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("agency#" in line for line in grouped)
+
+
 def test_full_profile_equals_family_jobs(spark, odd_dir):
     from tests.helpers import bag
     from urbanlens.plans import profiles as P

@@ -89,6 +89,19 @@ def test_clean_and_quarantined_rows_are_all_distinct_rows(spark, odd_dir, tmp_pa
     assert clean.select("unique_key").distinct().count() == clean.count()
 
 
+def test_rows_are_told_apart_by_fields_that_are_not_kept(spark):
+    time = "01/02/2016 01:00:00 PM"
+    rows = [{"unique_key": key, "created_date": time, "descriptor": text} for key, text in [
+        ("1", ""), ("1", None), (" 1", ""), ("2", "a"), ("2", "b"), ("3", "a"), ("3", "a"), (None, "a"), ("", "b"), ("", "b"),
+        ("4", None), ("4", "")]]
+    got = cleaning.judged_rows(request_rows(spark, rows), cleaning.TYPED_COLUMNS)
+    assert got.columns == [*cleaning.TYPED_COLUMNS, "reason"]
+    assert bag(got.select("unique_key", "reason").collect()) == bag([
+        ("1", cleaning.SHARED_KEY), (" 1", cleaning.SHARED_KEY), ("2", cleaning.SHARED_KEY), ("2", cleaning.SHARED_KEY),
+        ("3", None), ("4", None), ("", cleaning.NO_KEY), ("", cleaning.NO_KEY)])
+    assert bag(got.collect()) == bag(cleaning.judged_rows(request_rows(spark, rows)).select(*got.columns).collect())
+
+
 def test_request_files_with_line_breaks_in_fields(spark, tmp_path):
     # Field texts made up for the test; the last two records are short and too long.
     texts = ["a\nb", "\r\nc\r", 'say "x"', "back\\slash\\", '"', ",", "  padded ", "", 'inch 5" pipe', "\n\n"]

clean_request_table: only the columns of the typed table are shuffled

Symptom: clean_request_table shuffled 439 MB for 0.06 GB of input, 316 of them to find equal rows.
Evidence: Equal rows were found by grouping on all 52 columns, so every field was shuffled, although the typed table is made from eight. Keys with several contents were found from digests written as 64 characters.
Fix: The eight columns travel with a digest of the full row, which tells the rows apart; digests are shuffled as 32 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 918 s, shuffle 4.45 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 638 -> 285 MB; at 6 GB of input CPU 4887 -> 3731 s, shuffle 25.46 -> 11.81 GB, spill 15.58 -> 0.00 GB, read 6.84 -> 6.84 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 1037 -> 818 s, shuffle 4.45 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 638 -> 285 MB.

@@ -48,9 +48,16 @@ def key_versions(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     return per_key.withColumn("kind", kind)
 
 
-def distinct_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per distinct full row (nulls as blank)."""
-    return rows.select(*[blank_if_null(c).alias(c) for c in fields]).distinct()
+def distinct_rows(rows: DataFrame, fields: Sequence[str], kept: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct full row (nulls as blank), with all ``fields`` or only the ``kept`` ones.
+
+    Fields that are not kept are not shuffled: a digest of the full row tells
+    the rows apart.
+    """
+    if kept is None or set(kept) == set(fields):
+        return rows.select(*[blank_if_null(c).alias(c) for c in kept or fields]).distinct()
+    narrow = rows.select(*[blank_if_null(c).alias(c) for c in kept], F.unhex(row_digest(fields)).alias("_row"))
+    return narrow.distinct().drop("_row")
 
 
 def latest_by_key(base: DataFrame, updates: DataFrame, key: str, fields: Sequence[str],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +20,29 @@ from urbanlens.sources import tables
 
 # Upper-cased texts that stand for a missing complaint type.
 NO_TYPE = ("", "UNSPECIFIED", "NA", "N/A", "N?A", "NA/")
+# The columns that the typed table is made from.
+TYPED_COLUMNS = ("unique_key", "created_date", "closed_date", "complaint_type", "borough", "incident_zip", "latitude",
+                 "longitude")
 NO_KEY = "key is not a number"
 SHARED_KEY = "key has several contents"
 NO_CREATION = "creation time is not valid"
 
 
-def judged_rows(requests: DataFrame) -> DataFrame:
+def judged_rows(requests: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """One row per distinct full row (null as blank), with the ``reason`` why it is unusable, or null.
 
     Keys with several contents are found from keys and digests alone.
+    ``columns``, which must have the key and the creation date, says what is
+    returned of each row; rows are told apart by all their fields.
     """
-    contents = requests.select(strip("unique_key").alias("_key"), row_digest(REQUEST_COLUMNS).alias("_digest"))
+    contents = requests.select(strip("unique_key").alias("_key"), F.unhex(row_digest(REQUEST_COLUMNS)).alias("_digest"))
     shared = (contents.where(is_int("_key")).distinct().groupBy("_key").agg(F.count(F.lit(1)).alias("_contents"))
               .where("_contents > 1").select("_key", F.lit(True).alias("_shared")))
-    rows = distinct_rows(requests, REQUEST_COLUMNS).withColumn("_key", strip("unique_key")).join(shared, "_key", "left")
+    rows = (distinct_rows(requests, REQUEST_COLUMNS, columns).withColumn("_key", strip("unique_key"))
+            .join(shared, "_key", "left"))
     reason = (F.when(~is_int("_key"), F.lit(NO_KEY)).when(F.col("_shared"), F.lit(SHARED_KEY))
               .when(valid_seconds("created_date").isNull(), F.lit(NO_CREATION)))
-    return rows.select(*REQUEST_COLUMNS, reason.alias("reason"))
+    return rows.select(*columns, reason.alias("reason"))
 
 
 def wall_clock(seconds: Column) -> Column:
@@ -73,5 +81,5 @@ def write_clean_table(spark: SparkSession, requests: DataFrame, zip_codes: DataF
 
 def clean_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per usable request."""
-    usable = judged_rows(tables.read_requests(spark, data_dir)).where(F.col("reason").isNull())
+    usable = judged_rows(tables.read_requests(spark, data_dir), TYPED_COLUMNS).where(F.col("reason").isNull())
     return typed_rows(usable, tables.read_zip_codes_raw(spark, data_dir))
